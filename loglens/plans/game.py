@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators import events as ev
 from loglens.operators import kpi
 from loglens.operators.parsing import parse_game_log
+from loglens.plans.jobs import load_game_log
+from loglens.session import fresh_dir
 from loglens.sources.files import read_table
 
 
@@ -158,3 +160,12 @@ AVERAGE_MAX_LEVEL_SQL = f"""SELECT AVG(m) AS avg_max_level FROM (
 AVERAGE_MAX_LEVEL_BY_JOB_SQL = f"""SELECT job, AVG(m) AS avg_max_level, COUNT(*) AS users FROM (
   SELECT job, username, MAX(level) AS m FROM {_EV} WHERE type IN ('1', '4') AND job IS NOT NULL
   GROUP BY job, username) WHERE m IS NOT NULL GROUP BY job"""
+
+
+def game_log_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw game log into Parquet partitioned by day; returns the table read back."""
+    out = out_dir or fresh_dir(spark, "game-log")
+    return load_game_log(read_table(spark, data_dir, "game_log"), f"{out}/events", f"{out}/quarantine")
+
+
+GAME_LOG_TO_PARQUET_SQL = f"SELECT *, CAST(time AS DATE) AS day FROM {_EV}"

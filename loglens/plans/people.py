@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from loglens.functions.sql_functions import register_geometric_mean
 from loglens.operators import relational as rel
+from loglens.session import fresh_dir
+from loglens.sources import sinks
 from loglens.sources.files import read_table
 
 
@@ -102,6 +104,29 @@ def geometric_mean_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.geometric_mean(_people(spark, data_dir), "fv", by=["nation"])
 
 
+def write_csv_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """People written as headerless CSV (the target must not exist), read back."""
+    people = _people(spark, data_dir)
+    path = out or fresh_dir(spark, "people-csv")
+    sinks.write_csv(people, path)
+    return spark.read.schema(people.schema).csv(path)
+
+
+def write_json_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """People written as JSON lines (the target must not exist), read back."""
+    people = _people(spark, data_dir)
+    path = out or fresh_dir(spark, "people-json")
+    sinks.write_json(people, path)
+    return spark.read.schema(people.schema).json(path)
+
+
+def write_parquet_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """People written as Parquet (the target must not exist), read back."""
+    path = out or fresh_dir(spark, "people-parquet")
+    sinks.write_parquet(_people(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
 # --- SQL oracles (DuckDB dialect) -------------------------------------------
 
 READ_PARQUET_TABLE_SQL = "SELECT * FROM people"
@@ -123,3 +148,6 @@ GEOMETRIC_MEAN_BY_NATION_SQL = SQL_GEOMETRIC_MEAN_SQL
 SQL_OVER_VIEWS_SQL = """SELECT p.nation, COUNT(*) AS adults,
   BOOL_OR(COALESCE(p.nation IN (SELECT ename FROM countries), false)) AS known
 FROM people p WHERE p.age >= 18 GROUP BY p.nation"""
+WRITE_CSV_TABLE_SQL = "SELECT * FROM people"
+WRITE_JSON_TABLE_SQL = "SELECT * FROM people"
+WRITE_PARQUET_TABLE_SQL = "SELECT * FROM people"

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import text
-from loglens.sources.files import read_table
+from loglens.session import fresh_dir
+from loglens.sources import sinks
+from loglens.sources.files import read_lines, read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +44,13 @@ def top_words_per_file(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
         "file", "word", "counts", "rk")
 
 
+def write_word_counts_text(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Word counts written as ``(word,counts)`` text lines, read back as ``line``."""
+    path = out or fresh_dir(spark, "word-counts")
+    sinks.write_text(text.word_count(_lines(spark, data_dir)), path, style="tuple")
+    return read_lines(spark, path, line_sep="\n").withColumnRenamed("value", "line")
+
+
 # --- SQL oracles (DuckDB dialect) -------------------------------------------
 
 TOKEN_ARRAYS_SQL = """SELECT line_id, file,
@@ -63,3 +72,6 @@ TOP_WORDS_PER_FILE_SQL = f"""SELECT file, word, counts, CAST(rk AS INTEGER) AS r
   FROM (SELECT file, word, COUNT(*) AS counts
         FROM (SELECT file, unnest(w) AS word FROM ({TOKEN_ARRAYS_SQL})) GROUP BY file, word))
 WHERE rk <= 10"""
+
+WRITE_WORD_COUNTS_TEXT_SQL = f"""SELECT '(' || word || ',' || CAST(counts AS VARCHAR) || ')' AS line
+FROM ({WORD_COUNTS_SQL})"""
