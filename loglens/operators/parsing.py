@@ -62,27 +62,35 @@ def _rule_fields(lines: DataFrame, value_col: str) -> DataFrame:
                         F.coalesce(valid, F.lit(False)).alias("_valid"))
 
 
-def reject_overlapping_rules(rules: DataFrame) -> DataFrame:
-    """Return ``rules`` unchanged, failing the job if two rules share an address.
-
-    Rules are sorted within 256 coarse groups of their start address; a rule
-    overlaps an earlier one exactly when its start is not above the largest end
-    seen before it. The largest end of all earlier groups comes from a table of
-    at most 256 rows, so the check runs distributed and needs no global sort.
+def distinct_disjoint_rules(rules: DataFrame, bin_bits: int = 16, check_overlaps: bool = True) -> DataFrame:
+    """Distinct ``rules``, failing the job if two different rules share an address.
+
+    Each rule is exploded into the fixed-width address bins (``address >>
+    bin_bits``) it touches and the bins are shuffled once. Within a bin, rules
+    ordered by ``(start, end, province)`` put exact repeats next to each other,
+    so they are dropped by comparing each row with the one before it. Two
+    overlapping rules share an address and therefore a bin, and a rule overlaps
+    an earlier one exactly when its start is not above the largest end seen
+    before it there. Each rule is finally kept once, from the bin holding its
+    start, so no join back is needed. The work spreads over up to
+    2^(32 - bin_bits) bins.
     """
-    group = F.shiftright("start_num", 24)
-    within = Window.partitionBy("_grp").orderBy("start_num", "end_num").rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranked = rules.withColumn("_grp", group).withColumn("_prev_end", F.max("end_num").over(within))
-    earlier = Window.orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)
-    group_ends = (rules.groupBy(group.alias("_grp")).agg(F.max("end_num").alias("_grp_end"))
-                  .select("_grp", F.max("_grp_end").over(earlier).alias("_before_end")))
-    checked = ranked.join(F.broadcast(group_ends), "_grp", "left")
-    overlap = F.col("start_num") <= F.greatest("_prev_end", "_before_end")
-    guarded = F.when(F.coalesce(overlap, F.lit(False)), F.raise_error(
-        F.concat(F.lit("overlapping IP rules at start address "), F.col("start_num").cast("string"))))
-    return checked.select(F.coalesce(guarded.cast("bigint"), F.col("start_num")).alias("start_num"),
-                          "end_num", "province")
+    keys = ["start_num", "end_num", "province"]
+    bins = rules.select(*keys, F.explode(F.sequence(
+        F.shiftright("start_num", bin_bits), F.shiftright("end_num", bin_bits))).alias("_bin"))
+    ordered = Window.partitionBy("_bin").orderBy(*keys)
+    repeat = F.lit(True)
+    for k in keys:
+        repeat = repeat & F.lag(k).over(ordered).eqNullSafe(F.col(k))
+    unique = bins.withColumn("_repeat", F.coalesce(repeat, F.lit(False))).where(~F.col("_repeat"))
+    if check_overlaps:
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        overlap = F.coalesce(F.col("start_num") <= F.max("end_num").over(earlier), F.lit(False))
+        guarded = F.when(overlap, F.raise_error(F.concat(
+            F.lit("overlapping IP rules at start address "), F.col("start_num").cast("string"))))
+        unique = unique.select("_bin", F.coalesce(guarded.cast("bigint"), F.col("start_num"))
+                               .alias("start_num"), "end_num", "province")
+    return unique.where(F.col("_bin") == F.shiftright("start_num", bin_bits)).select(*keys)
 
 
 def parse_ip_rules_with_rejects(lines: DataFrame, id_col: str = "line_no", value_col: str = "value",
@@ -94,9 +102,8 @@ def parse_ip_rules_with_rejects(lines: DataFrame, id_col: str = "line_no", value
     ``allow_overlaps``, distinct rules sharing an address fail the job.
     """
     typed = _rule_fields(lines, value_col)
-    rules = typed.where("_valid").select("start_num", "end_num", "province").distinct()
-    if not allow_overlaps:
-        rules = reject_overlapping_rules(rules)
+    valid = typed.where("_valid").select("start_num", "end_num", "province")
+    rules = distinct_disjoint_rules(valid, check_overlaps=not allow_overlaps)
     rejects = typed.where(~F.col("_valid")).select(F.col(id_col).alias("line_no"),
                                                    F.col(value_col).alias("value"))
     return Parsed(rules, rejects)
