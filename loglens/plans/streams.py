@@ -136,6 +136,6 @@ STREAM_REVENUE_BY_CATEGORY_SQL = _orders_sql.REVENUE_BY_CATEGORY_SQL
 STREAM_REVENUE_BY_PROVINCE_SQL = _orders_sql.REVENUE_BY_PROVINCE_SQL
 STREAM_ORDER_METRICS_SQL = _orders_sql.ORDER_METRICS_SQL
 STREAM_REVENUE_PER_MINUTE_SQL = _orders_sql.REVENUE_PER_MINUTE_SQL
-ORDER_REVENUE_COUNTERS_SQL = _orders_sql.ORDER_METRICS_SQL
+ORDER_REVENUE_COUNTERS_SQL = f"SELECT metric, key, revenue AS value FROM ({_orders_sql.ORDER_METRICS_SQL})"
 STREAM_RESUMABLE_COPY_SQL = 'SELECT key, value, topic, "partition", "offset" FROM order_messages'
 KAFKA_ORDER_MESSAGES_SQL = 'SELECT key, value, topic, "partition", "offset", "timestamp" FROM order_messages'
