@@ -13,19 +13,24 @@ _GAME_TIME = r"^([0-9]{4})年([0-9]{1,2})月([0-9]{1,2})日,[^,]*,([0-9]{1,2}):(
 _COMPACT_TIME = r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})$"
 
 
-def _from_groups(col: Column, pattern: str) -> Column:
-    groups = [F.regexp_extract(col, pattern, i).try_cast("int") for i in range(1, 7)]
-    # try_make_timestamp_ntz gives null for 30 February, hour 24 and the like.
-    return F.when(col.rlike(pattern), F.try_make_timestamp_ntz(*groups))
-
-
 def parse_game_time(text: Column | str) -> Column:
-    """``2024年02月03日,星期六,13:05:22`` as 2024-02-03 13:05:22, else null."""
+    """``2024年02月03日,星期六,13:05:22`` as 2024-02-03 13:05:22, else null.
+
+    Once the shape check has passed, the date is the text before the first
+    comma and the time the text after the last one; their numbers are plain
+    digits, so the casts cannot fail. ``try_make_timestamp_ntz`` gives null for
+    dates and times that do not exist (30 February, hour 24).
+    """
     col = F.col(text) if isinstance(text, str) else text
-    return _from_groups(col, _GAME_TIME)
+    date = F.split(F.substring_index(col, ",", 1), "[年月日]", -1)
+    clock = F.split(F.substring_index(col, ",", -1), ":", -1)
+    parts = [F.get(date, i).cast("int") for i in range(3)] + [F.get(clock, i).cast("int") for i in range(3)]
+    return F.when(col.rlike(_GAME_TIME), F.try_make_timestamp_ntz(*parts))
 
 
 def parse_compact_time(text: Column | str) -> Column:
     """``20240203130522`` as 2024-02-03 13:05:22, else null."""
     col = F.col(text) if isinstance(text, str) else text
-    return _from_groups(col, _COMPACT_TIME)
+    starts = [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2)]
+    parts = [F.substring(col, pos, length).cast("int") for pos, length in starts]
+    return F.when(col.rlike(_COMPACT_TIME), F.try_make_timestamp_ntz(*parts))

@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions import field, ipv4_to_number, parse_compact_time, parse_game_time, split_fields
+from loglens.functions import (field, ipv4_to_number, leading_field, parse_compact_time, parse_game_time,
+                               split_fields)
 
 MAX_IPV4 = 4294967295
 
@@ -28,8 +29,7 @@ class Parsed(NamedTuple):
 
 def parse_access_log(lines: DataFrame, id_col: str = "line_id", value_col: str = "value") -> DataFrame:
     """``(line_id, ip, ip_num)`` per access line; ``ip`` is field 1 of ``a|b|...``."""
-    parts = split_fields(value_col, "|")
-    ip = field(parts, 1)
+    ip = leading_field(value_col, "|", 1)
     return lines.select(F.col(id_col).alias("line_id"), ip.alias("ip"),
                         ipv4_to_number(ip).alias("ip_num"))
 
@@ -37,10 +37,9 @@ def parse_access_log(lines: DataFrame, id_col: str = "line_id", value_col: str =
 def parse_access_log_times(lines: DataFrame, id_col: str = "line_id",
                            value_col: str = "value") -> DataFrame:
     """``(line_id, time, ip_num)``: the access time (field 0) and the address number."""
-    parts = split_fields(value_col, "|")
     return lines.select(F.col(id_col).alias("line_id"),
-                        parse_compact_time(field(parts, 0)).alias("time"),
-                        ipv4_to_number(field(parts, 1)).alias("ip_num"))
+                        parse_compact_time(leading_field(value_col, "|", 0)).alias("time"),
+                        ipv4_to_number(leading_field(value_col, "|", 1)).alias("ip_num"))
 
 
 # --- IP rules --------------------------------------------------------------

@@ -39,9 +39,13 @@ def _join_binned(points: DataFrame, ranges: DataFrame, value: str, start: str, e
     bins = _binned(ranges, start, end, bin_bits)
     if _bin_rows(ranges, start, end, bin_bits) <= broadcast_rows:
         bins = F.broadcast(bins)
-    keyed = points.withColumn("_pbin", F.shiftright(F.col(value), bin_bits))
-    cond = (keyed["_pbin"] == bins["_bin"]) & keyed[value].between(bins[start], bins[end])
-    return keyed.join(bins, cond, how).drop("_pbin", "_bin")
+    # Match on a non-null stand-in (-1 lies below every range): with nothing
+    # nullable in the condition, Catalyst infers no not-null filter on the point
+    # side, so the expression computing ``value`` is not copied into one.
+    keyed = points.withColumn("_pv", F.coalesce(F.col(value), F.lit(-1).cast("bigint")))
+    keyed = keyed.withColumn("_pbin", F.shiftright("_pv", bin_bits))
+    cond = (keyed["_pbin"] == bins["_bin"]) & keyed["_pv"].between(bins[start], bins[end])
+    return keyed.join(bins, cond, how).drop("_pv", "_pbin", "_bin")
 
 
 def range_lookup(points: DataFrame, ranges: DataFrame, value: str = "ip_num",

@@ -33,3 +33,13 @@ def test_game_time(spark):
 def test_compact_time(spark):
     got = one_col(spark, ["20240201000000", "20240230000000", "2024020100000", "x"], parse_compact_time)
     assert got == [dt.datetime(2024, 2, 1), None, None, None]
+
+
+def test_leading_field_matches_split(spark):
+    from loglens.functions import field, leading_field, split_fields
+
+    values = ["a|b|c", "a", "", "|", "a||c", "|b", "a|", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    for pos in range(4):
+        rows = df.select(leading_field("v", "|", pos).alias("x"), field(split_fields("v", "|"), pos).alias("y"))
+        assert [r.x for r in rows.collect()] == [r.y for r in rows.collect()]
