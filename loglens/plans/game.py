@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import events as ev
 from loglens.operators import kpi
-from loglens.operators.parsing import parse_game_log
+from loglens.operators.parsing import parse_game_log, parse_game_log_with_rejects
 from loglens.plans.jobs import load_game_log
 from loglens.session import fresh_dir
 from loglens.sources.files import read_table
@@ -25,6 +25,11 @@ def parse_game_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events(spark, data_dir)
 
 
+def game_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game log lines with fewer than nine fields, kept with their ``line_id``."""
+    return parse_game_log_with_rejects(read_table(spark, data_dir, "game_log")).rejects
+
+
 def filter_events_by_time(spark: SparkSession, data_dir: str, start: str = "2024-02-02 00:00:00",
                           end: str = "2024-02-03 00:00:00") -> DataFrame:
     """Events in ``[start, end)``."""
@@ -169,3 +174,4 @@ def game_log_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 GAME_LOG_TO_PARQUET_SQL = f"SELECT *, CAST(time AS DATE) AS day FROM {_EV}"
+GAME_LOG_REJECTS_SQL = "SELECT line_id, value FROM game_log WHERE len(string_split(value, '|')) < 9"

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from loglens.functions import ipv4_to_number
 from loglens.operators import location
-from loglens.operators.parsing import parse_access_log, parse_access_log_times, parse_ip_rules
+from loglens.operators.parsing import (parse_access_log, parse_access_log_times, parse_ip_rules,
+                                       parse_ip_rules_with_rejects)
 from loglens.sources.files import read_table
 
 
@@ -35,6 +36,11 @@ def parse_ip_rules_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rules(spark, data_dir)
 
 
+def ip_rule_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule lines that fail validation (header, blank, short, non-numeric, reversed)."""
+    return parse_ip_rules_with_rejects(read_table(spark, data_dir, "ip_rules")).rejects
+
+
 def label_access_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every access line with the province of its address, or ``unknown``."""
     return location.label_by_region(_log(spark, data_dir), _rules(spark, data_dir))
@@ -130,5 +136,15 @@ FROM log l LEFT JOIN rules r ON l.ip_num BETWEEN r.start_num AND r.end_num
 WHERE l.t IS NOT NULL
 GROUP BY 1, 2"""
 
+IP_RULE_REJECTS_SQL = """SELECT line_no, value FROM ip_rules WHERE NOT COALESCE((
+  len(string_split(value, '|')) >= 7
+  AND regexp_full_match(string_split(value, '|')[3], '[0-9]+')
+  AND regexp_full_match(string_split(value, '|')[4], '[0-9]+')
+  AND length(ltrim(string_split(value, '|')[3], '0')) <= 10
+  AND length(ltrim(string_split(value, '|')[4], '0')) <= 10
+  AND TRY_CAST(string_split(value, '|')[3] AS BIGINT) <= 4294967295
+  AND TRY_CAST(string_split(value, '|')[4] AS BIGINT) <= 4294967295
+  AND TRY_CAST(string_split(value, '|')[3] AS BIGINT) <= TRY_CAST(string_split(value, '|')[4] AS BIGINT)), false)"""
+
 PARSE_ACCESS_LOG_SQL = ACCESS_LOG_SQL
 PARSE_IP_RULES_SQL = IP_RULES_SQL

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import orders as ops
-from loglens.operators.parsing import parse_ip_rules, parse_orders
+from loglens.operators.parsing import parse_ip_rules, parse_orders, parse_orders_with_rejects
 from loglens.plans.ip_location import IP_RULES_SQL, IPV4_NUMBER_SQL
 from loglens.sources.files import read_table
 
@@ -25,6 +25,11 @@ def parse_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
                                            "category", "price")
 
 
+def order_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order messages with fewer than five fields, kept with their position."""
+    return parse_orders_with_rejects(read_table(spark, data_dir, "order_messages")).rejects
+
+
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of all prices."""
     return ops.total_revenue(_orders(spark, data_dir))
@@ -75,3 +80,5 @@ UNION ALL SELECT 'province', province, COALESCE(SUM(price), 0) FROM {_LOCATED} G
 REVENUE_PER_MINUTE_SQL = f"""SELECT date_trunc('minute', "timestamp") AS minute,
   COALESCE(SUM(price), 0) AS revenue, COUNT(*) AS orders FROM {_ORD} GROUP BY 1"""
 TOTAL_REVENUE_BY_KEY_SQL = f"SELECT 'TOTAL_INCOME' AS key, COALESCE(SUM(price), 0) AS revenue FROM {_ORD}"
+ORDER_MESSAGE_REJECTS_SQL = """SELECT topic, "partition", "offset", value FROM order_messages
+WHERE len(string_split(value, ' ')) < 5"""

@@ -51,6 +51,14 @@ def stream_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, sink).select(F.col("batch_id").cast("bigint"), "word", "counts")
 
 
+def stream_console_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
+    """The first ``rows`` lines of every micro-batch of the text stream, as printed."""
+    sink, checkpoint = _folders(spark, "console-preview")
+    query = sq.start_logged_preview(table_stream(spark, data_dir, "text_lines"), sink, checkpoint, rows)
+    sq.drain(query)
+    return read_batches(spark, sink).select(F.col("batch_id").cast("bigint"), "line_id", "file", "value")
+
+
 def stream_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative word counts over the text stream."""
     agg = sq.running_word_counts(table_stream(spark, data_dir, "text_lines"))

@@ -138,3 +138,20 @@ def start_console_preview(df: DataFrame, rows: int = 10, output_mode: str = "app
     writer = (df.writeStream.format("console").option("numRows", str(rows))
               .option("truncate", "false").outputMode(output_mode))
     return _trigger(writer, trigger, False).start()
+
+
+def start_logged_preview(df: DataFrame, sink: str, checkpoint: str, rows: int = 10,
+                         trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
+    """Print the first ``rows`` rows of every micro-batch and keep them in ``sink``.
+
+    The printed rows are also stored under ``<sink>/batch_id=<id>``, so what a
+    person saw on the console can be looked at again later.
+    """
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        head = batch.limit(rows)
+        print(f"-------- batch {batch_id} --------")
+        head.show(rows, truncate=False)
+        batch_folder_writer(sink)(head, batch_id)
+
+    return start_foreach_batch(df, show, checkpoint, "append", trigger, available_now)

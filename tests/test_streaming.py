@@ -113,3 +113,14 @@ def test_client_writer_sets_absolute_values(spark, scratch):
         with open(os.path.join(store, name), encoding="utf-8") as f:
             got[name.replace("__", ":")] = f.read()
     assert got == {"category:books": "14.75", "total:TOTAL_INCOME": "34.75"}
+
+
+def test_logged_preview_keeps_the_first_rows_of_each_batch(spark, scratch, capsys):
+    src, sink, ck = scratch + "/in", scratch + "/out", scratch + "/ck"
+    add_text(src, "1.txt", [f"line {i}" for i in range(30)])
+    sq.drain(sq.start_logged_preview(text_stream(spark, src), sink, ck, rows=5, available_now=True), True)
+    add_text(src, "2.txt", ["x", "y"])
+    sq.drain(sq.start_logged_preview(text_stream(spark, src), sink, ck, rows=5, available_now=True), True)
+    kept = read_batches(spark, sink).collect()
+    assert sorted(len([r for r in kept if r.batch_id == b]) for b in {r.batch_id for r in kept}) == [2, 5]
+    assert "batch" in capsys.readouterr().out
