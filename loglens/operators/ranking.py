@@ -82,9 +82,15 @@ def top_n_lists(counts: DataFrame, n: int, group: str = "subject", item: str = "
 def dense_rank_winners(winners: DataFrame, measure: str = "counts", rank_col: str = "g_rk") -> DataFrame:
     """Dense rank of ``measure`` descending across the already-cut winners.
 
-    The input holds at most ``groups x n`` rows, so one ordered window is cheap.
+    Equal values share a rank and ranks have no gaps. The rank is read from the
+    table of distinct measure values (one row per value, at most about
+    sqrt(2 x total) rows), so no window ever orders all winners in one task,
+    however many groups there are.
     """
-    return winners.withColumn(rank_col, F.dense_rank().over(Window.orderBy(F.desc(measure))))
+    values = winners.select(measure).distinct()
+    ordered = Window.orderBy(F.desc(measure))
+    ranks = values.select(measure, F.row_number().over(ordered).cast("int").alias(rank_col))
+    return winners.join(ranks, measure, "left").select(*winners.columns, rank_col)
 
 
 def global_rank(counts: DataFrame, kept: DataFrame, measure: str = "counts",
