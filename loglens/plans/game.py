@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators import events as ev
 from loglens.operators import kpi
 from loglens.operators.parsing import parse_game_log, parse_game_log_with_rejects
+from loglens.plans import ip_location as _ip_sql
 from loglens.plans.jobs import load_game_log
 from loglens.session import fresh_dir
 from loglens.sources.files import read_table
@@ -175,3 +176,6 @@ def game_log_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None
 
 GAME_LOG_TO_PARQUET_SQL = f"SELECT *, CAST(time AS DATE) AS day FROM {_EV}"
 GAME_LOG_REJECTS_SQL = "SELECT line_id, value FROM game_log WHERE len(string_split(value, '|')) < 9"
+
+PLAYERS_BY_PROVINCE_SQL = _ip_sql.PLAYERS_BY_PROVINCE_SQL_TEMPLATE.format(
+    rules=_ip_sql.IP_RULES_SQL, ip_num=_ip_sql.IPV4_NUMBER_SQL.format(ip="ip"), events=PARSE_GAME_LOG_SQL)

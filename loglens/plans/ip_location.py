@@ -148,3 +148,9 @@ IP_RULE_REJECTS_SQL = """SELECT line_no, value FROM ip_rules WHERE NOT COALESCE(
 
 PARSE_ACCESS_LOG_SQL = ACCESS_LOG_SQL
 PARSE_IP_RULES_SQL = IP_RULES_SQL
+
+# Logins placed by the address they came from; the game-log parse is stated in loglens.plans.game.
+PLAYERS_BY_PROVINCE_SQL_TEMPLATE = """WITH rules AS ({rules}),
+logins AS (SELECT username, {ip_num} AS ip_num FROM ({events}) WHERE type = '2' AND time IS NOT NULL)
+SELECT COALESCE(r.province, 'unknown') AS province, COUNT(*) AS logins, COUNT(DISTINCT l.username) AS players
+FROM logins l LEFT JOIN rules r ON l.ip_num BETWEEN r.start_num AND r.end_num GROUP BY 1"""
