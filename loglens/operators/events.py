@@ -38,9 +38,25 @@ def in_interval(start: Column, end: Column, time_col: str = "time") -> Column:
     return (t >= start) & (t < end)
 
 
+def within(events: DataFrame, start: Column, end: Column, cond: Column,
+                      day_col: str = "day") -> DataFrame:
+    """Add the implied ``day`` range when the events carry a ``day`` column.
+
+    A table written by :func:`loglens.plans.jobs.load_game_log` is partitioned
+    by ``day``; the extra predicate lets Spark skip whole day folders instead
+    of reading the full history for one day's report. It never changes the
+    result: ``day`` is the date of ``time``.
+    """
+    if day_col not in events.columns:
+        return events.where(cond)
+    days = (F.col(day_col) >= F.to_date(start)) & (F.col(day_col) <= F.to_date(end))
+    return events.where(days & cond)
+
+
 def filter_by_time(events: DataFrame, start, end, time_col: str = "time") -> DataFrame:
     """Events with ``start <= time < end``; null times are dropped."""
-    return events.where(in_interval(as_time(start), as_time(end), time_col))
+    begin, stop = as_time(start), as_time(end)
+    return within(events, begin, stop, in_interval(begin, stop, time_col))
 
 
 def filter_by_type(events: DataFrame, code: str, type_col: str = "type") -> DataFrame:
@@ -58,8 +74,9 @@ def filter_by_types(events: DataFrame, codes: Sequence[str], type_col: str = "ty
 def filter_by_type_and_time(events: DataFrame, code: str, start, end, type_col: str = "type",
                             time_col: str = "time") -> DataFrame:
     """Events of one type inside ``[start, end)``, as one conjunctive filter."""
-    return events.where((F.col(type_col) == F.lit(code))
-                        & in_interval(as_time(start), as_time(end), time_col))
+    begin, stop = as_time(start), as_time(end)
+    cond = (F.col(type_col) == F.lit(code)) & in_interval(begin, stop, time_col)
+    return within(events, begin, stop, cond)
 
 
 def filter_by_day_offset(events: DataFrame, anchor, from_days: int, to_days: int,
@@ -68,4 +85,4 @@ def filter_by_day_offset(events: DataFrame, anchor, from_days: int, to_days: int
     a = as_time(anchor)
     start = F.timestamp_add("DAY", F.lit(from_days), a)
     end = F.timestamp_add("DAY", F.lit(to_days), a)
-    return events.where(in_interval(start, end, time_col))
+    return within(events, start, end, in_interval(start, end, time_col))

@@ -66,3 +66,28 @@ def test_filters(ev):
     assert events.filter_by_types(ev, []).count() == 0
     assert events.filter_by_type_and_time(ev, "1", "2016-02-01 00:00:00", "2016-02-02 00:00:00").count() == 3
     assert events.filter_by_day_offset(ev, "2016-02-02 00:00:00", -1, 1).count() == 7
+
+
+def test_day_partitions_are_pruned(spark, ev, scratch):
+    from loglens.plans.jobs import load_game_log
+
+    lines = spark.createDataFrame([(i + 1, v) for i, v in enumerate(LOG)], "line_id bigint, value string")
+    table = load_game_log(lines, scratch + "/events", scratch + "/bad")
+    one_day = events.filter_by_time(table, "2016-02-02 00:00:00", "2016-02-03 00:00:00")
+    assert one_day.count() == 4
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert table.count() == len(LOG)
+
+
+def test_kpis_on_the_loaded_table_match_the_raw_log(spark, ev, scratch):
+    from loglens.plans.jobs import load_game_log
+
+    lines = spark.createDataFrame([(i + 1, v) for i, v in enumerate(LOG)], "line_id bigint, value string")
+    table = load_game_log(lines, scratch + "/events", scratch + "/bad")
+    for fn in (lambda e: kpi.new_users(e, "2016-02-01"), lambda e: kpi.active_users(e, "2016-02-02"),
+               lambda e: kpi.next_day_retention(e, "2016-02-02"),
+               lambda e: kpi.next_day_retention_series(e, "2016-02-01", "2016-02-04"),
+               lambda e: kpi.daily_new_users_series(e, "2016-02-01", "2016-02-04"),
+               lambda e: kpi.average_max_level(e, "2016-02-01 00:00:00", 3)):
+        assert sorted(fn(table).collect()) == sorted(fn(ev).collect())
