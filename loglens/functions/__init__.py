@@ -7,7 +7,7 @@ code generation and work the same on batch and streaming DataFrames.
 from loglens.functions.fields import field, leading_field, split_fields
 from loglens.functions.ip import ipv4_to_number
 from loglens.functions.text import split_words
-from loglens.functions.timefmt import parse_compact_time, parse_game_time
+from loglens.functions.timefmt import parse_compact_time, parse_game_time, truncate_wall_clock
 
 __all__ = [
     "field",
@@ -17,4 +17,5 @@ __all__ = [
     "split_words",
     "parse_compact_time",
     "parse_game_time",
+    "truncate_wall_clock",
 ]

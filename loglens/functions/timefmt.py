@@ -34,3 +34,16 @@ def parse_compact_time(text: Column | str) -> Column:
     starts = [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2)]
     parts = [F.substring(col, pos, length).cast("int") for pos, length in starts]
     return F.when(col.rlike(_COMPACT_TIME), F.try_make_timestamp_ntz(*parts))
+
+
+def truncate_wall_clock(ts: Column | str, unit: str) -> Column:
+    """Truncate a ``timestamp_ntz`` to the ``hour`` or ``minute``, staying wall-clock.
+
+    Built from the value's own fields, so the session time zone (and its
+    daylight-saving gaps) never enters, unlike ``date_trunc``.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    minute = F.minute(col) if unit == "minute" else F.lit(0)
+    if unit not in ("hour", "minute"):
+        raise ValueError(f"unsupported unit {unit!r}")
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), minute, F.lit(0))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions import truncate_wall_clock
 from loglens.operators.ranges import range_lookup
 
 TOTAL_KEY = "TOTAL_INCOME"
@@ -51,11 +52,28 @@ def revenue_by_region_and_category(orders: DataFrame, rules: DataFrame,
 
 def revenue_per_minute(orders: DataFrame, time_col: str = "timestamp") -> DataFrame:
     """``(minute, revenue, orders)`` per minute of the message time."""
-    minute = F.date_trunc("minute", F.col(time_col).cast("timestamp")).cast("timestamp_ntz")
+    minute = truncate_wall_clock(F.col(time_col).cast("timestamp_ntz"), "minute")
     return orders.groupBy(minute.alias("minute")).agg(
         revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("orders"))
 
 
+EPOCH = "1970-01-01 00:00:00"
+
+
+def order_time(ms_col: str = "order_ms"):
+    """Epoch milliseconds as wall-clock UTC ``timestamp_ntz``, whatever the session zone."""
+    return F.timestamp_add("MILLISECOND", F.col(ms_col), F.to_timestamp_ntz(F.lit(EPOCH)))
+
+
+def hourly_revenue_by_region(orders: DataFrame, rules: DataFrame, default: str = "unknown") -> DataFrame:
+    """``(hour, province, revenue, orders)`` by hour of order time; orders without one are left out."""
+    timed = orders.where(F.col("order_ms").isNotNull()).select(
+        truncate_wall_clock(order_time(), "hour").alias("hour"), "ip_num", "price")
+    located = locate_buyers(timed, rules, default)
+    return located.groupBy("hour", "province").agg(
+        revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("orders"))
+
+
 def order_metric_rows(located: DataFrame) -> DataFrame:
     """Each located order as three ``(metric, key, price)`` rows.
 

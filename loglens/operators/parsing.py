@@ -191,7 +191,7 @@ def price_of(text: Column, precision: int = 18, scale: int = 2) -> Column:
 
 def parse_orders_with_rejects(messages: DataFrame, value_col: str = "value",
                               id_cols: tuple[str, ...] = ("topic", "partition", "offset")) -> Parsed:
-    """Typed orders ``(ip, ip_num, category, price)`` and short messages.
+    """Typed orders ``(order_ms, ip, ip_num, category, price)`` and short messages.
 
     A message is ``order_ms ip category product price`` separated by single
     spaces; messages with fewer than five fields are rejected.
@@ -201,8 +201,10 @@ def parse_orders_with_rejects(messages: DataFrame, value_col: str = "value",
     f = F.col("_f")
     ip = field(f, 1)
     keep = [c for c in ("timestamp",) if c in messages.columns and c not in id_cols]
+    order_ms = field(f, 0)
     rows = staged.where(F.size(f) >= 5).select(
         *id_cols, *keep,
+        F.when(order_ms.rlike(r"^[0-9]{1,18}$"), order_ms.cast("bigint")).alias("order_ms"),
         ip.alias("ip"),
         ipv4_to_number(ip).alias("ip_num"),
         field(f, 2).alias("category"),

@@ -50,6 +50,11 @@ def revenue_by_province_and_category(spark: SparkSession, data_dir: str) -> Data
     return ops.revenue_by_region_and_category(_orders(spark, data_dir), _rules(spark, data_dir))
 
 
+def hourly_revenue_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and order count per hour of order time and buyer province."""
+    return ops.hourly_revenue_by_region(_orders(spark, data_dir), _rules(spark, data_dir))
+
+
 def order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, per-category and per-province revenue as ``(metric, key, revenue)``."""
     return ops.order_metrics(_orders(spark, data_dir), _rules(spark, data_dir))
@@ -57,7 +62,8 @@ def order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- SQL oracles (DuckDB dialect) -------------------------------------------
 
-ORDERS_WITH_TIME_SQL = f"""SELECT topic, "partition", "offset", "timestamp", f[2] AS ip,
+ORDERS_WITH_TIME_SQL = f"""SELECT topic, "partition", "offset", "timestamp",
+  CASE WHEN regexp_full_match(f[1], '[0-9]{{1,18}}') THEN CAST(f[1] AS BIGINT) END AS order_ms, f[2] AS ip,
   {IPV4_NUMBER_SQL.format(ip='f[2]')} AS ip_num, f[3] AS category,
   CASE WHEN regexp_full_match(f[5], '-?[0-9]+(\\.[0-9]{{1,2}})?') THEN TRY_CAST(f[5] AS DECIMAL(18,2)) END AS price
 FROM (SELECT *, string_split(value, ' ') AS f FROM order_messages) WHERE len(f) >= 5"""
@@ -82,3 +88,5 @@ REVENUE_PER_MINUTE_SQL = f"""SELECT date_trunc('minute', "timestamp") AS minute,
 TOTAL_REVENUE_BY_KEY_SQL = f"SELECT 'TOTAL_INCOME' AS key, COALESCE(SUM(price), 0) AS revenue FROM {_ORD}"
 ORDER_MESSAGE_REJECTS_SQL = """SELECT topic, "partition", "offset", value FROM order_messages
 WHERE len(string_split(value, ' ')) < 5"""
+HOURLY_REVENUE_BY_PROVINCE_SQL = f"""SELECT date_trunc('hour', epoch_ms(order_ms)) AS hour, province,
+  COALESCE(SUM(price), 0) AS revenue, COUNT(*) AS orders FROM {_LOCATED} WHERE order_ms IS NOT NULL GROUP BY 1, 2"""

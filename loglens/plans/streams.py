@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators.parsing import parse_ip_rules, parse_orders
+from loglens.operators.parsing import parse_access_log, parse_ip_rules, parse_orders
+from loglens.plans import ip_location as _ip_sql
 from loglens.plans import orders as _orders_sql
 from loglens.plans import text as _text_sql
 from loglens.session import fresh_dir
@@ -92,6 +93,13 @@ def stream_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "metric", "key", "revenue")
 
 
+def stream_hits_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running requests per province over the access log read as a stream."""
+    log = parse_access_log(table_stream(spark, data_dir, "access_lines"))
+    agg = sq.hits_by_region_stream(log, _rules(spark, data_dir))
+    return _run_aggregate(spark, agg, ["province"], "province-hits", "update").select("province", "counts")
+
+
 def stream_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running revenue and order count per minute of broker time."""
     agg = sq.revenue_per_minute_stream(_orders(spark, data_dir))
@@ -139,6 +147,7 @@ def kafka_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- SQL oracles (DuckDB dialect): a drained stream equals the batch result ---
 
 STREAM_RUNNING_WORD_COUNT_SQL = _text_sql.WORD_COUNTS_SQL
+STREAM_HITS_BY_PROVINCE_SQL = _ip_sql.HITS_BY_PROVINCE_SQL
 STREAM_TOTAL_REVENUE_SQL = _orders_sql.TOTAL_REVENUE_BY_KEY_SQL
 STREAM_REVENUE_BY_CATEGORY_SQL = _orders_sql.REVENUE_BY_CATEGORY_SQL
 STREAM_REVENUE_BY_PROVINCE_SQL = _orders_sql.REVENUE_BY_PROVINCE_SQL

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loglens.operators import location
 from loglens.operators import orders as order_ops
 from loglens.operators.text import words
 from loglens.streaming.sinks import BatchWriter, batch_folder_writer
@@ -112,6 +113,12 @@ def revenue_per_minute_stream(orders: DataFrame, time_col: str = "timestamp") ->
     return order_ops.revenue_per_minute(orders, time_col)
 
 
+def hits_by_region_stream(parsed_log: DataFrame, rules: DataFrame, default: str = "unknown") -> DataFrame:
+    """Running requests per province over an access-log stream; rules are static."""
+    labelled = location.label_by_region(parsed_log, rules, default)
+    return labelled.groupBy("province").agg(F.count(F.lit(1)).alias("counts"))
+
+
 def order_counters(orders: DataFrame, rules: DataFrame, default: str = "unknown") -> DataFrame:
     """``(metric, key, value)`` running revenue counters for the counter store."""
     return order_metrics_stream(orders, rules, default).withColumnRenamed("revenue", "value")

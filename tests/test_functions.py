@@ -43,3 +43,16 @@ def test_leading_field_matches_split(spark):
     for pos in range(4):
         rows = df.select(leading_field("v", "|", pos).alias("x"), field(split_fields("v", "|"), pos).alias("y"))
         assert [r.x for r in rows.collect()] == [r.y for r in rows.collect()]
+
+
+def test_wall_clock_truncation_ignores_the_session_zone(spark):
+    from loglens.functions import truncate_wall_clock
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 15),)], "t timestamp_ntz")
+        row = df.select(truncate_wall_clock("t", "hour").alias("h"), truncate_wall_clock("t", "minute").alias("m")).first()
+        assert (row.h, row.m) == (dt.datetime(2024, 3, 10, 2, 0), dt.datetime(2024, 3, 10, 2, 30))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
