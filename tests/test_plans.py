@@ -104,3 +104,14 @@ def test_sort_orders(spark, data_dir):
     rows = people.sort_people(spark, data_dir).collect()
     keys = [(-(r.fv if r.fv is not None else float("-inf")), -1 if r.age is None else r.age) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_command_line_runner(spark, data_dir, scratch):
+    from loglens import cli
+
+    out = scratch + "/hits"
+    cli.main(["ip_location.hits_by_province", data_dir, out, "--format", "json"])
+    written = {r.province: r.counts for r in spark.read.json(out).collect()}
+    assert written == as_dict(ip_location.hits_by_province(spark, data_dir), "province", "counts")
+    with pytest.raises(ValueError):
+        cli.run_report(spark, "hits_by_province", data_dir)
