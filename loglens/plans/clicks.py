@@ -78,13 +78,20 @@ def teachers_by_clicks(spark: SparkSession, data_dir: str, ascending: bool = Fal
 
 
 def dense_rank_sql(view: str, n: int = DEFAULT_N) -> str:
-    """Spark SQL: per-subject top ``n`` of ``view``, then a dense rank across winners."""
-    return f"""SELECT subject, teacher, counts, sub_rk,
-       CAST(DENSE_RANK() OVER (ORDER BY counts DESC) AS INT) AS g_rk
-FROM (SELECT subject, teacher, counts,
-             CAST(ROW_NUMBER() OVER (PARTITION BY subject ORDER BY counts DESC, teacher ASC) AS INT) AS sub_rk
-      FROM {view}) ranked
-WHERE sub_rk <= {n}"""
+    """Spark SQL: per-subject top ``n`` of ``view``, then a dense rank across winners.
+
+    The dense rank is read from the distinct winning counts (one row per value),
+    so the only unpartitioned window orders that small table, not the winners.
+    """
+    return f"""WITH ranked AS (
+  SELECT subject, teacher, counts,
+         CAST(ROW_NUMBER() OVER (PARTITION BY subject ORDER BY counts DESC, teacher ASC) AS INT) AS sub_rk
+  FROM {view}),
+winners AS (SELECT * FROM ranked WHERE sub_rk <= {n}),
+levels AS (SELECT counts, CAST(ROW_NUMBER() OVER (ORDER BY counts DESC) AS INT) AS g_rk
+           FROM (SELECT DISTINCT counts FROM winners) d)
+SELECT w.subject, w.teacher, w.counts, w.sub_rk, l.g_rk
+FROM winners w JOIN levels l ON w.counts = l.counts"""
 
 
 # --- SQL oracles (DuckDB dialect) -------------------------------------------

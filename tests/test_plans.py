@@ -115,3 +115,26 @@ def test_command_line_runner(spark, data_dir, scratch):
     assert written == as_dict(ip_location.hits_by_province(spark, data_dir), "province", "counts")
     with pytest.raises(ValueError):
         cli.run_report(spark, "hits_by_province", data_dir)
+
+
+def test_filters_and_columns_reach_the_scan(spark, data_dir):
+    young = people.filter_rows(spark, data_dir)
+    young.collect()
+    plan = young._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(age), LessThanOrEqual(age,13)]" in plan
+    hits = ip_location.hits_by_province(spark, data_dir)
+    hits.collect()
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<value:string>" in plan and "line_id" not in plan
+    assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
+
+
+def test_sql_ranking_job_ranks_ties_together(spark, scratch):
+    from loglens.plans.jobs import top_teachers_sql_job
+
+    urls = (["http://math.x/ann"] * 5 + ["http://math.x/bo"] * 4 + ["http://math.x/cy"] * 4
+            + ["http://art.x/di"] * 4 + ["http://art.x/ann"])
+    spark.createDataFrame([(u,) for u in urls], "value string").write.text(scratch + "/clicks")
+    got = {(r.subject, r.teacher): (r.sub_rk, r.g_rk) for r in top_teachers_sql_job(spark, scratch + "/clicks", 2)
+           .collect()}
+    assert got == {("math", "ann"): (1, 1), ("math", "bo"): (2, 2), ("art", "di"): (1, 2), ("art", "ann"): (2, 3)}
