@@ -1,0 +1 @@
+"""Readers and writers: files, JDBC databases, Kafka topics and sockets."""

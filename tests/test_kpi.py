@@ -91,3 +91,14 @@ def test_kpis_on_the_loaded_table_match_the_raw_log(spark, ev, scratch):
                lambda e: kpi.daily_new_users_series(e, "2016-02-01", "2016-02-04"),
                lambda e: kpi.average_max_level(e, "2016-02-01 00:00:00", 3)):
         assert sorted(fn(table).collect()) == sorted(fn(ev).collect())
+
+
+def test_reloading_replaces_the_table(spark, scratch):
+    from loglens.plans.jobs import load_game_log
+
+    lines = spark.createDataFrame([(i + 1, v) for i, v in enumerate(LOG + ["short|line"])],
+                                  "line_id bigint, value string")
+    first = load_game_log(lines, scratch + "/events", scratch + "/bad").count()
+    again = load_game_log(lines, scratch + "/events", scratch + "/bad").count()
+    assert first == again == len(LOG)
+    assert [r.line_id for r in spark.read.parquet(scratch + "/bad").collect()] == [len(LOG) + 1]
