@@ -138,3 +138,30 @@ def test_sql_ranking_job_ranks_ties_together(spark, scratch):
     got = {(r.subject, r.teacher): (r.sub_rk, r.g_rk) for r in top_teachers_sql_job(spark, scratch + "/clicks", 2)
            .collect()}
     assert got == {("math", "ann"): (1, 1), ("math", "bo"): (2, 2), ("art", "di"): (1, 2), ("art", "ann"): (2, 3)}
+
+
+@pytest.mark.parametrize("parts", [1, 13])
+def test_results_do_not_depend_on_partitioning(spark, data_dir, parts):
+    from loglens.operators import orders as order_ops
+    from loglens.operators.parsing import parse_orders
+
+    raw_rules = spark.read.parquet(f"{data_dir}/ip_rules.parquet")
+    raw_log = spark.read.parquet(f"{data_dir}/access_lines.parquet")
+    rules = parse_ip_rules(raw_rules.repartition(parts))
+    log = parse_access_log(raw_log.repartition(parts))
+    got = as_dict(location.hits_by_region(log, rules), "province", "counts")
+    assert got == as_dict(ip_location.hits_by_province(spark, data_dir), "province", "counts")
+    msgs = spark.read.parquet(f"{data_dir}/order_messages.parquet").repartition(parts)
+    revenue = as_dict(order_ops.revenue_by_region(parse_orders(msgs), rules), "province", "revenue")
+    assert revenue == as_dict(orders.revenue_by_province(spark, data_dir), "province", "revenue")
+
+
+def test_batch_word_counts_add_up(spark, data_dir):
+    from loglens.plans import streams
+
+    per_batch = streams.stream_batch_word_count(spark, data_dir).collect()
+    assert min(r.counts for r in per_batch) > 0
+    totals = {}
+    for r in per_batch:
+        totals[r.word] = totals.get(r.word, 0) + r.counts
+    assert totals == as_dict(text.word_counts(spark, data_dir), "word", "counts")
