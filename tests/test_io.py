@@ -94,3 +94,27 @@ def test_catalog_table(spark):
     sinks.create_table(spark, name, "id bigint, name string")
     assert spark.table(name).columns == ["id", "name"] and spark.table(name).count() == 0
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_jdbc_parallel_read_finds_its_bounds(spark):
+    url = derby()
+    rows = spark.range(1, 1001).selectExpr("id", "cast(id % 7 as string) AS tag")
+    jdbc.write_jdbc(rows, url, "R")
+    back = jdbc.read_jdbc_parallel(spark, url, "R", '"id"', 5)
+    assert back.rdd.getNumPartitions() == 5
+    assert sorted(r.id for r in back.collect()) == list(range(1, 1001))
+
+
+def test_kafka_records_decode_to_strings(spark):
+    import datetime as dt
+
+    from loglens.sources.kafka import decode_messages
+
+    raw = spark.createDataFrame(
+        [(None, bytearray("1706745961963 1.0.1.0 books p 10.50".encode()), "orders", 0, 7,
+          dt.datetime(2024, 2, 1, 0, 6, 4)),
+         (bytearray(b"k1"), bytearray("é x".encode()), "orders", 1, 0, dt.datetime(2024, 2, 1, 0, 7))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp_ntz")
+    got = [tuple(r) for r in decode_messages(raw).orderBy("partition").collect()]
+    assert got == [(None, "1706745961963 1.0.1.0 books p 10.50", "orders", 0, 7, dt.datetime(2024, 2, 1, 0, 6, 4)),
+                   ("k1", "é x", "orders", 1, 0, dt.datetime(2024, 2, 1, 0, 7))]
