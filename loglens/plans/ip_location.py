@@ -9,9 +9,7 @@ plain SQL over those two tables (DuckDB dialect) and serve as test oracles.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loglens.functions import ipv4_to_number
 from loglens.operators import location
 from loglens.operators.parsing import (parse_access_log, parse_access_log_times, parse_ip_rules,
                                        parse_ip_rules_with_rejects)
