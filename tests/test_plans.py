@@ -165,3 +165,18 @@ def test_batch_word_counts_add_up(spark, data_dir):
     for r in per_batch:
         totals[r.word] = totals.get(r.word, 0) + r.counts
     assert totals == as_dict(text.word_counts(spark, data_dir), "word", "counts")
+
+
+def test_word_count_job_writes_most_frequent_first(spark, scratch):
+    from loglens.plans.jobs import word_count_job
+
+    spark.createDataFrame([("b a c a",), ("a c",), ("",)], "value string").write.text(scratch + "/in")
+    rows = word_count_job(spark, scratch + "/in", scratch + "/out").collect()
+    assert [tuple(r) for r in rows] == [("a", 3), ("c", 2), ("", 1), ("b", 1)]
+    import glob
+
+    lines = []
+    for part in sorted(glob.glob(scratch + "/out/part-*")):
+        with open(part, encoding="utf-8") as f:
+            lines += f.read().splitlines()
+    assert lines == ["(a,3)", "(c,2)", "(,1)", "(b,1)"]
