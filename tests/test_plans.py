@@ -180,3 +180,24 @@ def test_word_count_job_writes_most_frequent_first(spark, scratch):
         with open(part, encoding="utf-8") as f:
             lines += f.read().splitlines()
     assert lines == ["(a,3)", "(c,2)", "(,1)", "(b,1)"]
+
+
+def test_ip_location_job_end_to_end(spark, scratch):
+    import uuid
+
+    from loglens.plans.jobs import ip_location_job
+    from loglens.sources import jdbc
+
+    rules = ["start_ip|end_ip|start_num|end_num|continent|country|province|city|isp|code",
+             "x|x|16777472|16778239|x|x|North|c|i|1", "x|x|16779264|16781311|x|x|South|c|i|2", "", "x|x|oops|1|x|x|Bad"]
+    log = ["t|1.0.1.0|h", "t|1.0.3.255|h", "t|1.0.4.0|h", "t|1.0.8.0|h", "t|1.2.3|h", "", "t"]
+    spark.createDataFrame([(v,) for v in rules], "value string").coalesce(1).write.text(scratch + "/rules")
+    spark.createDataFrame([(v,) for v in log], "value string").coalesce(1).write.text(scratch + "/log")
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    jdbc.write_jdbc(spark.createDataFrame([], "name string, n int"), url, "HITS", mode="errorifexists")
+    counts = ip_location_job(spark, scratch + "/rules", scratch + "/log", url, "HITS",
+                             quarantine_path=scratch + "/bad")
+    assert [tuple(r) for r in counts.collect()] == [("unknown", 4), ("North", 2), ("South", 1)]
+    assert sorted(tuple(r) for r in jdbc.read_jdbc(spark, url, "HITS").collect()) == [
+        ("North", 2), ("South", 1), ("unknown", 4)]
+    assert spark.read.parquet(scratch + "/bad").count() == 3
