@@ -201,3 +201,26 @@ def test_ip_location_job_end_to_end(spark, scratch):
     assert sorted(tuple(r) for r in jdbc.read_jdbc(spark, url, "HITS").collect()) == [
         ("North", 2), ("South", 1), ("unknown", 4)]
     assert spark.read.parquet(scratch + "/bad").count() == 3
+
+
+def test_export_job_writes_four_formats_and_refuses_existing(spark, scratch):
+    import uuid
+
+    from pyspark.errors import AnalysisException
+
+    from loglens.plans.jobs import export_young_people
+    from loglens.sources import jdbc
+    from loglens.sources.files import read_lines
+
+    people_rows = spark.createDataFrame([(1, " ann", 12, 90.0, "A"), (2, "bo", 30, 80.0, None), (3, None, None, 1.0, "B"),
+                                         (4, "cy, jr", 13, 2.0, "C")], "id bigint, name string, age int, fv double, nation string")
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    jdbc.write_jdbc(people_rows, url, "P")
+    out = scratch + "/export"
+    got = sorted(tuple(r) for r in export_young_people(spark, url, "P", out).collect())
+    assert got == [(1, " ann", 120), (4, "cy, jr", 130)]
+    assert sorted(tuple(r) for r in spark.read.schema("id bigint, name string, age int").json(out + "/json").collect()) == got
+    assert sorted(tuple(r) for r in spark.read.schema("id bigint, name string, age int").csv(out + "/csv").collect()) == got
+    assert sorted(r.value for r in read_lines(spark, out + "/text").collect()) == ["1, ann,120", "4,cy, jr,130"]
+    with pytest.raises(AnalysisException):
+        export_young_people(spark, url, "P", out)
