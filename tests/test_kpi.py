@@ -102,3 +102,17 @@ def test_reloading_replaces_the_table(spark, scratch):
     again = load_game_log(lines, scratch + "/events", scratch + "/bad").count()
     assert first == again == len(LOG)
     assert [r.line_id for r in spark.read.parquet(scratch + "/bad").collect()] == [len(LOG) + 1]
+
+
+def test_daily_reload_replaces_only_its_days(spark, scratch):
+    from loglens.plans.jobs import load_game_log
+
+    def frame(rows):
+        return spark.createDataFrame([(i + 1, v) for i, v in enumerate(rows)], "line_id bigint, value string")
+
+    path = scratch + "/events"
+    load_game_log(frame(LOG), path, scratch + "/bad1")
+    day2 = [v for v in LOG if "02月02日" in v][:2]
+    table = load_game_log(frame(day2), path, scratch + "/bad2", replace="days")
+    per_day = {r.day.isoformat(): r["count"] for r in table.groupBy("day").count().collect()}
+    assert per_day == {"2016-02-01": 3, "2016-02-02": 2, "2016-02-03": 2, "2016-02-04": 1}
