@@ -8,6 +8,8 @@ plain SQL over those two tables (DuckDB dialect) and serve as test oracles.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import location
@@ -76,9 +78,9 @@ def sql_province_function(spark: SparkSession, data_dir: str, name: str = "provi
     from loglens.functions.sql_functions import register_region_function
 
     register_region_function(spark, _rules(spark, data_dir), name)
-    _log(spark, data_dir).createOrReplaceTempView("access_log")
-    return spark.sql(
-        f"SELECT {name}(ip_num) AS province, COUNT(*) AS counts FROM access_log GROUP BY 1")
+    view = f"access_log_{uuid.uuid4().hex[:8]}"
+    _log(spark, data_dir).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT {name}(ip_num) AS province, COUNT(*) AS counts FROM {view} GROUP BY 1")
 
 
 def players_by_province(spark: SparkSession, data_dir: str) -> DataFrame:

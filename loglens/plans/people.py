@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,13 +43,19 @@ def sort_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.sort_people(_people(spark, data_dir))
 
 
-HIGH_SCORE_SPARK_SQL = """SELECT id, name, age, fv FROM people
+HIGH_SCORE_SPARK_SQL = """SELECT id, name, age, fv FROM {people}
 WHERE fv > 98 ORDER BY fv DESC, age ASC NULLS FIRST"""
 
 
+def _view(name: str) -> str:
+    """A view name of this call's own, so concurrent reports never share a view."""
+    return f"{name}_{uuid.uuid4().hex[:8]}"
+
+
 def high_score_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """SQL over a people view: scores above 98, best first, younger first."""
-    return rel.sql_over_views(spark, HIGH_SCORE_SPARK_SQL, people=_people(spark, data_dir))
+    view = _view("people")
+    return rel.sql_over_views(spark, HIGH_SCORE_SPARK_SQL.format(people=view), **{view: _people(spark, data_dir)})
 
 
 def _join_cols(df: DataFrame, people: DataFrame, countries: DataFrame) -> DataFrame:
@@ -80,23 +88,25 @@ def geometric_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_geometric_mean(spark: SparkSession, data_dir: str, name: str = "gm") -> DataFrame:
     """Per-nation geometric mean of scores through a registered SQL aggregate."""
     register_geometric_mean(spark, name)
+    view = _view("people")
     return rel.sql_over_views(
-        spark, f"SELECT nation, {name}(fv) AS geomean FROM people GROUP BY nation",
-        people=_people(spark, data_dir))
+        spark, f"SELECT nation, {name}(fv) AS geomean FROM {view} GROUP BY nation",
+        **{view: _people(spark, data_dir)})
 
 
-ADULTS_VIEW_SQL = "SELECT * FROM people WHERE age >= 18"
+ADULTS_VIEW_SQL = "SELECT * FROM {people} WHERE age >= 18"
 ADULTS_PER_COUNTRY_SQL = """SELECT a.nation, COUNT(*) AS adults, BOOL_OR(k.ename IS NOT NULL) AS known
-FROM adults a LEFT JOIN (SELECT DISTINCT ename FROM countries) k ON a.nation = k.ename
+FROM {adults} a LEFT JOIN (SELECT DISTINCT ename FROM {countries}) k ON a.nation = k.ename
 GROUP BY a.nation"""
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adults per country through a view defined on another view."""
-    _people(spark, data_dir).createOrReplaceTempView("people")
-    _countries(spark, data_dir).createOrReplaceTempView("countries")
-    spark.sql(ADULTS_VIEW_SQL).createOrReplaceTempView("adults")
-    return spark.sql(ADULTS_PER_COUNTRY_SQL)
+    names = {"people": _view("people"), "countries": _view("countries"), "adults": _view("adults")}
+    _people(spark, data_dir).createOrReplaceTempView(names["people"])
+    _countries(spark, data_dir).createOrReplaceTempView(names["countries"])
+    spark.sql(ADULTS_VIEW_SQL.format(**names)).createOrReplaceTempView(names["adults"])
+    return spark.sql(ADULTS_PER_COUNTRY_SQL.format(**names))
 
 
 def geometric_mean_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
