@@ -14,7 +14,7 @@ from loglens.operators.parsing import parse_access_log, parse_ip_rules, parse_or
 from loglens.plans import ip_location as _ip_sql
 from loglens.plans import orders as _orders_sql
 from loglens.plans import text as _text_sql
-from loglens.session import fresh_dir
+from loglens.session import fresh_dir, materialize
 from loglens.sources import kafka
 from loglens.sources.files import read_table
 from loglens.streaming import queries as sq
@@ -32,7 +32,9 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_ip_rules(read_table(spark, data_dir, "ip_rules"))
+    # Validated once when the query starts and written to the checkpoint folder:
+    # every micro-batch joins that small table instead of re-parsing the rules.
+    return materialize(parse_ip_rules(read_table(spark, data_dir, "ip_rules")), spark, "ip-rules")
 
 
 def _run_aggregate(spark: SparkSession, agg: DataFrame, keys: list[str], label: str,

@@ -58,3 +58,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused path below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/loglens/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, spark: SparkSession, label: str):
+    """Write ``df`` once to a new Parquet table below the checkpoint folder and read it back.
+
+    Cuts the lineage: later jobs (every micro-batch of a stream, for one) read
+    the small written table instead of recomputing ``df`` from its sources.
+    """
+    path = fresh_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -118,3 +118,15 @@ def test_kafka_records_decode_to_strings(spark):
     got = [tuple(r) for r in decode_messages(raw).orderBy("partition").collect()]
     assert got == [(None, "1706745961963 1.0.1.0 books p 10.50", "orders", 0, 7, dt.datetime(2024, 2, 1, 0, 6, 4)),
                    ("k1", "é x", "orders", 1, 0, dt.datetime(2024, 2, 1, 0, 7))]
+
+
+def test_materialize_cuts_the_lineage(spark):
+    from pyspark.sql import functions as F
+
+    from loglens.session import materialize
+
+    df = spark.range(100).groupBy((F.col("id") % 3).alias("k")).count()
+    written = materialize(df, spark, "test-table")
+    assert sorted(tuple(r) for r in written.collect()) == sorted(tuple(r) for r in df.collect())
+    plan = written._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan and "FileScan parquet" in plan
