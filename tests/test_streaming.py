@@ -124,3 +124,17 @@ def test_logged_preview_keeps_the_first_rows_of_each_batch(spark, scratch, capsy
     kept = read_batches(spark, sink).collect()
     assert sorted(len([r for r in kept if r.batch_id == b]) for b in {r.batch_id for r in kept}) == [2, 5]
     assert "batch" in capsys.readouterr().out
+
+
+def test_upsert_table_keeps_the_latest_value_per_key(spark, scratch):
+    from loglens.streaming.sinks import batch_folder_writer
+
+    write = batch_folder_writer(scratch + "/t")
+    schema = "metric string, key string, value bigint"
+    write(spark.createDataFrame([("category", "books", 1), ("total", "T", 1)], schema), 0)
+    write(spark.createDataFrame([], schema), 1)
+    write(spark.createDataFrame([("category", "books", 5)], schema), 2)
+    write(spark.createDataFrame([("category", "books", 5)], schema), 2)
+    got = {(r.metric, r.key): r.value for r in read_latest(spark, scratch + "/t", ["metric", "key"]).collect()}
+    assert got == {("category", "books"): 5, ("total", "T"): 1}
+    assert sorted(os.listdir(scratch + "/t")) == ["batch_id=0", "batch_id=2"]
