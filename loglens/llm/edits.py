@@ -1,6 +1,6 @@
 """Banded bit-parallel edit distance.
 
-Column by column, one machine or Python integer holds how the distances differ
+Column by column, one integer holds how the distances differ
 between neighbouring rows of the band around the diagonal (Hyyroe's variant of
 Myers' method). A column then costs a few integer operations whatever the band.
 """
@@ -9,13 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Sequence
 
-import numpy as np
-
 
 def distance_within(a: Sequence[Hashable], b: Sequence[Hashable], limit: int) -> int:
     """Insertions, deletions and substitutions that turn ``a`` into ``b``; ``limit`` + 1 if there are more than ``limit``."""
     if len(a) > len(b):
         a, b = b, a
+    low, end = 0, len(a)
+    while low < end and a[low] == b[low]:
+        low += 1
+    while end > low and a[end - 1] == b[end - 1 + len(b) - len(a)]:
+        end -= 1
+    a, b = a[low:end], b[low:end + len(b) - len(a)]
     if len(b) - len(a) > limit:
         return limit + 1
     if not a:
@@ -35,39 +39,9 @@ def distance_within(a: Sequence[Hashable], b: Sequence[Hashable], limit: int) ->
         bottom = len(a) - (j - limit)  # the last row's bit, once the band has reached it
         if bottom >= 2 * limit:
             score += not diagonal >> 2 * limit & 1
+            if score > 3 * limit:  # at most 2 * limit steps can lower it again
+                return limit + 1
         else:
             score += (right >> bottom & 1) - (left >> bottom & 1)
         up, down = left | ~(diagonal >> 1 | right) & full, diagonal >> 1 & right
     return min(score, limit + 1)
-
-
-def distances_within(a: np.ndarray, a_sizes: np.ndarray, b: np.ndarray, b_sizes: np.ndarray, limit: int) -> np.ndarray:
-    """``distance_within`` for many pairs at once: row n of ``a`` against row n of ``b``, as codes above 0 padded with 0.
-
-    ``limit`` is 31 at most, so that the band fits a 64-bit integer.
-    """
-    if limit > 31:
-        raise ValueError("the band must fit 64 bits")
-    swap = a_sizes > b_sizes
-    width = max(a.shape[1], b.shape[1])
-    a, b = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (a, b))
-    a, b = np.where(swap[:, None], b, a), np.where(swap[:, None], a, b)
-    m, n = np.minimum(a_sizes, b_sizes), np.maximum(a_sizes, b_sizes)
-    one = np.uint64(1)
-    band = 2 * limit + 1
-    full = np.uint64((1 << band) - 1)
-    padded = np.pad(a, ((0, 0), (limit, limit + 1)))
-    up = np.full(len(a), full >> np.uint64(limit) << np.uint64(limit))
-    down = np.zeros(len(a), np.uint64)
-    score = np.minimum(m, limit)
-    weights = one << np.arange(band, dtype=np.uint64)
-    for j in range(1, int(n.max(initial=0)) + 1):
-        same = ((padded[:, j - 1:j - 1 + band] == b[:, j - 1, None]) & (b[:, j - 1, None] > 0)) @ weights
-        diagonal = (((same & up) + up ^ up) | same | down) & full
-        right, left = (down | ~(diagonal | up)) & full, diagonal & up
-        bottom = np.clip(m - (j - limit), 0, 2 * limit).astype(np.uint64)
-        along = 1 - (diagonal >> np.uint64(2 * limit) & one).astype(np.int64)
-        across = (right >> bottom & one).astype(np.int64) - (left >> bottom & one).astype(np.int64)
-        score += np.where(j > n, 0, np.where(m - (j - limit) >= 2 * limit, along, across))
-        up, down = (left | ~(diagonal >> one | right)) & full, diagonal >> one & right
-    return np.where(n - m > limit, limit + 1, np.minimum(score, limit + 1))

@@ -69,7 +69,7 @@ def sample_strings(texts: list[str], seed: int = 5) -> tuple[list[str], list[str
         known = known_secrets(text)
         secrets += [text[start:end] for start, kind, end in known if kind]
         secrets += [m[2] for m in ASSIGN.finditer(text) if len(m[2]) >= 16]
-        words = [w for w in re.findall(r"[A-Za-z]{2,}", text[:20_000]) if len(w) < 40]
+        words = [w for w in re.findall(r"[A-Za-z]{2,}", text) if len(w) < 40]
         for i in range(0, len(words) - 3, 3):
             a, b, c = words[i:i + 3]
             ordinary += [a + b, f"{a}_{b}_{c}".lower(), f"{a}-{b}/{c}".lower(), a.lower() + b.title() + c.title(), f"{a}_{b}".upper(), f"{a}{draw.randrange(2100)}"]

@@ -108,6 +108,20 @@ def _hash_long(word: np.ndarray) -> np.uint64:
     return np.uint64(total)
 
 
-def row_of(positions: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The row in which each position lies."""
-    return np.searchsorted(rows, positions, "right") - 1
+def hash_pieces(data: np.ndarray, rows: np.ndarray, row: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of any pieces ``start:end`` of rows, given in ascending order of their row and counted from its start."""
+    out = np.empty(len(row), np.uint64)
+    first = 0
+    while first < len(rows) - 1:
+        last = max(first + 1, int(np.searchsorted(rows, rows[first] + HASH_BYTES, "right")) - 1)
+        low, high = np.searchsorted(row, [first, last])
+        s, e = (rows[row[low:high]] + x[low:high] - rows[first] for x in (starts, ends))
+        block = data[rows[first]:rows[last]]
+        if len(block) > HASH_BYTES:  # a single long row
+            out[low:high] = [_hash_long(block[a:b]) for a, b in zip(s, e)]
+        else:
+            sums = np.zeros(len(block) + 1, np.uint64)
+            np.cumsum((block.astype(np.uint64) + np.uint64(1)) * _POWER[:len(block)], out=sums[1:])
+            out[low:high] = (sums[e] - sums[s]) * _INVERSE[s]
+        first = last
+    return out
