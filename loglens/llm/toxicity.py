@@ -173,7 +173,7 @@ def _support_vectors(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarr
     now = loss(w)
     for _ in range(40):
         active = y * (x @ w) < 1
-        weighed = (x[active] * cost[active, None]).T
+        weighed = (x[active] * cost[active, None].astype(x.dtype)).T
         step = np.linalg.solve(keep + weighed @ x[active], weighed @ y[active]) - w
         length = 1.0
         while (then := loss(w + length * step)) > now and length > 1e-4:
@@ -206,7 +206,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     landmarks = _Landmarks.of([*(f" {w} " for w in words + common), *first])
     values, vectors = np.linalg.eigh((landmarks.vectors.T @ landmarks.vectors).astype(float))
     kept = values > 1e-4 * values.max()
-    root = vectors[:, kept] / np.sqrt(values[kept])
+    root = (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
     weights = landmarks.table(np.repeat([1.0, -1.0, 0.0], [len(words), len(common), len(first)]))
     strength = np.array(list(marks.values())) / sum(marks.values())
     plain = np.stack([_passage(w) for w in marks])
@@ -230,7 +230,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         y = np.concatenate([np.full(len(x), np.sign(share)) for x, share in groups])
         cost = np.concatenate([np.full(len(x), COST * abs(share) / max(1, len(x))) for x, share in groups])
         cost[len(worst[toxic]):][:len(plain)] = COST * strength
-        x = np.column_stack([landmarks.kernel(np.concatenate([x for x, _ in groups])) @ root, np.ones(len(y))])
+        x = np.column_stack([landmarks.kernel(np.concatenate([x for x, _ in groups])) @ root, np.ones(len(y), np.float32)])
         w = _support_vectors(x, y, cost)
         weights = landmarks.table(root @ w[:-1])
     best = np.concatenate([_passage_sums(data, rows, weights)[1] for _, data, rows in text_runs(column, 1 << 19)])
