@@ -36,17 +36,20 @@ DECAY = (1.0, 0.7, 0.5)
 #: Rounds of choosing passages and training on them; what the errors of each kind of passage cost together.
 ROUNDS, COST = 6, 2000.0
 
+_SPACED = (2, 4, 6)
 #: Where the second, third and fourth letter of a run may stand after the first, and what it counts for.
-_STEPS = [((1, 2, 3), DECAY[0]), *[(tuple(i + gap * (i >= at) for i in (1, 2, 3)), DECAY[gap]) for gap in (1, 2) for at in (1, 2, 3)], ((2, 4, 6), DECAY[2])]
+_STEPS = [((1, 2, 3), DECAY[0]), *[(tuple(i + gap * (i >= at) for i in (1, 2, 3)), DECAY[gap]) for gap in (1, 2) for at in (1, 2, 3)], (_SPACED, DECAY[2])]
 _SPAN = 7
 _LETTERS = 32
 _RUNS = _LETTERS**4
 _PAD = PASSAGE + _SPAN
-#: 0 stands for the gap after a text, 1 to 26 for a-z in either case, 27 for whatever is no letter, the rest for bytes of other letters.
-_CODE = np.full(256, 27, np.int32)
+#: 0 stands for the gap around a text, 1 to 26 for a-z in either case, 27 for white space, 28 for signs and digits, the rest for bytes of other letters.
+_SPACE = 27
+_CODE = np.full(256, 28, np.int32)
 _CODE[97:123] = _CODE[65:91] = np.arange(1, 27)
-_CODE[0xC0:] = 28
-_CODE[0x80:0xC0] = 29 + np.arange(64) % 3
+_CODE[9:14] = _CODE[32] = _SPACE
+_CODE[0xC0:] = 29
+_CODE[0x80:0xC0] = 30 + np.arange(64) % 2
 
 
 @dataclass(frozen=True)
@@ -74,11 +77,13 @@ def _padded(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _runs(codes: np.ndarray, steps: tuple[int, int, int]) -> np.ndarray:
-    """Number of the run of letters that starts at each place, along the last axis."""
+    """Number of the run of letters that starts at each place, along the last axis; 0 if its only gap holds white space."""
     n = codes.shape[-1] - _SPAN + 1
     number = codes[..., :n]
     for step in steps:
         number = number * _LETTERS + codes[..., step:step + n]
+    for gap in set(range(1, steps[-1])) - set(steps) if steps != _SPACED else ():
+        number = np.where(codes[..., gap:gap + n] == _SPACE, 0, number)
     return number
 
 
@@ -229,12 +234,14 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         groups = [(worst[toxic], 1), (plain, 1), (disguised, 1), (clean_passages, -4)]
         y = np.concatenate([np.full(len(x), np.sign(share)) for x, share in groups])
         cost = np.concatenate([np.full(len(x), COST * abs(share) / max(1, len(x))) for x, share in groups])
-        cost[len(worst[toxic]):][:len(plain)] = COST * strength
+        cost[len(worst[toxic]):][:len(plain)] = 2 * COST * strength
         x = np.column_stack([landmarks.kernel(np.concatenate([x for x, _ in groups])) @ root, np.ones(len(y), np.float32)])
         w = _support_vectors(x, y, cost)
         weights = landmarks.table(root @ w[:-1])
     best = np.concatenate([_passage_sums(data, rows, weights)[1] for _, data, rows in text_runs(column, 1 << 19)])
-    slope, shift = _log_odds(best, toxic)
+    # Most toxic texts hold several marks; one alone must do, so marks by themselves count as much as texts.
+    alone = np.resize((landmarks.kernel(plain[:DISGUISED]) @ root) @ w[:-1], toxic.sum())
+    slope, shift = _log_odds(np.concatenate([best, alone]), np.concatenate([toxic, np.ones(len(alone), bool)]))
     return ToxicityModel(weights, slope, shift)
 
 
