@@ -1,9 +1,7 @@
 """Functions registered in the session's SQL catalog.
 
 * :func:`register_region_function` - ``name(bigint) -> string``: the province of
-  the IP rule holding an address. A vectorised (Arrow) scalar function binary
-  searching broadcast, sorted rule bounds. DataFrame callers should prefer
-  :func:`loglens.operators.ranges.range_lookup`, which stays in the JVM.
+  the IP rule holding an address, as a SQL function over a view of the rules.
 * :func:`register_geometric_mean` - ``gm(double) -> double`` as a SQL aggregate.
   Spark SQL functions cannot hold aggregates, so this is a grouped-aggregate
   pandas function: each group's values reach one task. For large or skewed
@@ -18,45 +16,28 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-MAX_BROADCAST_RULES = 5_000_000
+BIN_BITS = 16
 
 
-def register_region_function(spark: SparkSession, rules: DataFrame, name: str = "province_of",
-                             max_rules: int = MAX_BROADCAST_RULES):
+def register_region_function(spark: SparkSession, rules: DataFrame, name: str = "province_of") -> None:
     """Register ``name(ip_num)`` returning the containing rule's province or null.
 
     ``rules`` must be disjoint closed ranges ``(start_num, end_num, province)``
-    (as parsed by :func:`loglens.operators.parsing.parse_ip_rules`). The rule
-    count is checked against ``max_rules`` before the bounds are broadcast.
+    (as parsed by :func:`loglens.operators.parsing.parse_ip_rules`). A view holds the
+    rules of each block of 2^16 addresses as one list; Spark turns a call into a
+    join with that view, so any number of rules and rows will do.
     """
-    n = rules.count()
-    if n > max_rules:
-        raise ValueError(f"{n} rules exceed the broadcast limit {max_rules}; use range_lookup")
-    ordered = rules.select("start_num", "end_num", "province").toPandas().sort_values("start_num")
-    starts = ordered["start_num"].to_numpy(dtype=np.int64)
-    ends = ordered["end_num"].to_numpy(dtype=np.int64)
-    labels = ordered["province"].to_numpy(dtype=object)
-    shared = spark.sparkContext.broadcast((starts, ends, labels))
-
-    @pandas_udf("string")
-    def province_of(ip_num: pd.Series) -> pd.Series:
-        lo, hi, lab = shared.value
-        known = ip_num.notna().to_numpy()
-        values = ip_num.fillna(-1).to_numpy(dtype=np.int64)
-        idx = np.searchsorted(lo, values, side="right") - 1
-        safe = np.clip(idx, 0, max(len(lo) - 1, 0))
-        hit = known & (idx >= 0) & (len(lo) > 0)
-        if len(lo):
-            hit &= values <= hi[safe]
-            out = np.where(hit, lab[safe], None)
-        else:
-            out = np.full(len(values), None, dtype=object)
-        return pd.Series(out, dtype=object)
-
-    spark.udf.register(name, province_of)
-    return province_of
+    block = F.explode(F.sequence(F.shiftright("start_num", BIN_BITS), F.shiftright("end_num", BIN_BITS))).alias("block")
+    (rules.select(block, F.struct("start_num", "end_num", "province").alias("rule"))
+     .groupBy("block").agg(F.collect_list("rule").alias("rules")).createOrReplaceTempView(f"{name}_blocks"))
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}_pick(
+        rules ARRAY<STRUCT<start_num: BIGINT, end_num: BIGINT, province: STRING>>, x BIGINT) RETURNS STRING
+        RETURN get(filter(rules, r -> x BETWEEN r.start_num AND r.end_num), 0).province""")
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(x BIGINT) RETURNS STRING
+        RETURN {name}_pick((SELECT any_value(b.rules) FROM {name}_blocks b WHERE b.block = shiftright({name}.x, {BIN_BITS})), {name}.x)""")
 
 
 def geometric_mean_of(values: pd.Series) -> float | None:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # Game server time: year年month月day日,weekday,hour:minute:second, numbers other
 # than the year written with one or two digits; the weekday text is ignored.
-_GAME_TIME = r"^([0-9]{4})年([0-9]{1,2})月([0-9]{1,2})日,[^,]*,([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_GAME_TIME = r"^([0-9]{4})年([0-9]{1,2})月([0-9]{1,2})日,[^,]*,([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 # Access log time: yyyyMMddHHmmss.
-_COMPACT_TIME = r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})$"
+_COMPACT_TIME = r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})\z"
 
 
 def parse_game_time(text: Column | str) -> Column:

@@ -47,7 +47,7 @@ def parse_access_log_times(lines: DataFrame, id_col: str = "line_id",
 def _unsigned32(text: Column) -> Column:
     """Decimal digit text with a value in 0..2^32-1 as bigint, else null."""
     digits = F.regexp_replace(text, r"^0+(?=[0-9])", "")
-    return F.when(text.rlike(r"^[0-9]+$") & (F.length(digits) <= 10), digits.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z") & (F.length(digits) <= 10), digits.try_cast("bigint"))
 
 
 def _rule_fields(lines: DataFrame, value_col: str) -> DataFrame:
@@ -145,10 +145,13 @@ def parse_click_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
 GAME_COLUMNS = ["line_id", "type", "time", "ip", "username", "job", "gender", "level", "money", "gold"]
 
 
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def finite_double(text: Column) -> Column:
-    """Decimal text as a finite double; ``NaN``, infinities and words give null."""
+    """Decimal text as a finite double; ``NaN``, infinities, words and Java forms such as ``7d`` give null."""
     value = text.try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_game_log_with_rejects(lines: DataFrame, id_col: str = "line_id",
@@ -181,7 +184,7 @@ def parse_game_log(lines: DataFrame, id_col: str = "line_id", value_col: str = "
 
 # --- orders ----------------------------------------------------------------
 
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def price_of(text: Column, precision: int = 18, scale: int = 2) -> Column:
@@ -204,7 +207,7 @@ def parse_orders_with_rejects(messages: DataFrame, value_col: str = "value",
     order_ms = field(f, 0)
     rows = staged.where(F.size(f) >= 5).select(
         *id_cols, *keep,
-        F.when(order_ms.rlike(r"^[0-9]{1,18}$"), order_ms.cast("bigint")).alias("order_ms"),
+        F.when(order_ms.rlike(r"^[0-9]{1,18}\z"), order_ms.cast("bigint")).alias("order_ms"),
         ip.alias("ip"),
         ipv4_to_number(ip).alias("ip_num"),
         field(f, 2).alias("category"),

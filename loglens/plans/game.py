@@ -13,7 +13,7 @@ from loglens.operators import kpi
 from loglens.operators.parsing import parse_game_log, parse_game_log_with_rejects
 from loglens.plans import ip_location as _ip_sql
 from loglens.plans.jobs import load_game_log
-from loglens.session import fresh_dir
+from loglens.session import fresh_dir, materialize
 from loglens.sources.files import read_table
 
 
@@ -22,8 +22,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_game_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed game events; lines with fewer than nine fields are left out."""
-    return _events(spark, data_dir)
+    """Typed game events; lines with fewer than nine fields go to a quarantine table."""
+    parsed = parse_game_log_with_rejects(read_table(spark, data_dir, "game_log"))
+    materialize(parsed.rejects, spark, "game-log-quarantine")
+    return parsed.rows
 
 
 def game_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +95,11 @@ def daily_new_users_series(spark: SparkSession, data_dir: str, first_day: str =
     return kpi.daily_new_users_series(_events(spark, data_dir), first_day, last_day)
 
 
+def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of every player's sessions, from login to logout."""
+    return kpi.session_lengths(_events(spark, data_dir))
+
+
 def average_max_level(spark: SparkSession, data_dir: str, start: str = "2024-02-01 00:00:00",
                       days: int = 3) -> DataFrame:
     """Mean of users' highest register/upgrade level over ``days`` days from ``start``."""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators import location
 from loglens.operators.parsing import (parse_access_log, parse_access_log_times, parse_ip_rules,
                                        parse_ip_rules_with_rejects)
+from loglens.session import materialize
 from loglens.sources.files import read_table
 
 
@@ -32,8 +33,10 @@ def parse_access_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_ip_rules_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid, distinct, non-overlapping IP rules."""
-    return _rules(spark, data_dir)
+    """The valid, distinct, non-overlapping IP rules; bad lines go to a quarantine table."""
+    parsed = parse_ip_rules_with_rejects(read_table(spark, data_dir, "ip_rules"))
+    materialize(parsed.rejects, spark, "ip-rule-quarantine")
+    return parsed.rows
 
 
 def ip_rule_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +71,11 @@ def hourly_hits_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return location.hourly_hits_by_region(timed, _rules(spark, data_dir))
 
 
+def status_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per HTTP status and province, to see where errors come from."""
+    return location.status_by_region(read_table(spark, data_dir, "access_lines"), _rules(spark, data_dir))
+
+
 def distinct_ips_by_province_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct client addresses per province."""
     return location.distinct_ips_by_region_approx(_log(spark, data_dir), _rules(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators import orders as ops
 from loglens.operators.parsing import parse_ip_rules, parse_orders, parse_orders_with_rejects
 from loglens.plans.ip_location import IP_RULES_SQL, IPV4_NUMBER_SQL
+from loglens.session import materialize
 from loglens.sources.files import read_table
 
 
@@ -20,8 +21,10 @@ def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed orders: buyer address and number, category and price."""
-    return _orders(spark, data_dir).select("topic", "partition", "offset", "ip", "ip_num",
+    """Typed orders: buyer address and number, category and price; short messages go to a quarantine table."""
+    parsed = parse_orders_with_rejects(read_table(spark, data_dir, "order_messages"))
+    materialize(parsed.rejects, spark, "order-quarantine")
+    return parsed.rows.select("topic", "partition", "offset", "ip", "ip_num",
                                            "category", "price")
 
 

@@ -119,7 +119,21 @@ def write_csv_table(spark: SparkSession, data_dir: str, out: str | None = None)
     people = _people(spark, data_dir)
     path = out or fresh_dir(spark, "people-csv")
     sinks.write_csv(people, path)
-    return spark.read.schema(people.schema).csv(path)
+    # An empty unquoted field is null and "" is empty text, so nothing else may stand for null.
+    return (spark.read.schema(people.schema).option("escape", '"').option("nullValue", "\u0000").option("emptyValue", "")
+            .csv(path))
+
+
+def create_catalog_table(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Ids and names of people in a new persistent catalog table, read back by its name.
+
+    Fails if the table exists. Without ``name``, the table gets an unused one.
+    """
+    name = name or _view("people_names")
+    people = _people(spark, data_dir).select("id", "name")
+    sinks.create_table(spark, name, "id BIGINT, name STRING", if_exists="fail")
+    people.write.insertInto(name)
+    return spark.table(name)
 
 
 def write_json_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -154,6 +168,7 @@ _GM = """CASE WHEN COUNT(fv) = 0 THEN NULL WHEN COUNT(*) FILTER (WHERE fv = 0) >
   ELSE exp(AVG(CASE WHEN fv <> 0 THEN ln(abs(fv)) END)) END"""
 GEOMETRIC_MEAN_SQL = f"SELECT {_GM} AS geomean FROM people"
 SQL_GEOMETRIC_MEAN_SQL = f"SELECT nation, {_GM} AS geomean FROM people GROUP BY nation"
+CREATE_CATALOG_TABLE_SQL = "SELECT id, name FROM people"
 GEOMETRIC_MEAN_BY_NATION_SQL = SQL_GEOMETRIC_MEAN_SQL
 SQL_OVER_VIEWS_SQL = """SELECT p.nation, COUNT(*) AS adults,
   BOOL_OR(COALESCE(p.nation IN (SELECT ename FROM countries), false)) AS known

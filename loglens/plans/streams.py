@@ -18,7 +18,7 @@ from loglens.session import fresh_dir, materialize
 from loglens.sources import kafka
 from loglens.sources.files import read_table
 from loglens.streaming import queries as sq
-from loglens.streaming.sinks import batch_folder_writer, read_batches, read_latest
+from loglens.streaming.sinks import batch_folder_writer, read_batches, read_latest, run_of
 from loglens.streaming.sources import table_stream
 
 
@@ -43,23 +43,25 @@ def _run_aggregate(spark: SparkSession, agg: DataFrame, keys: list[str], label:
     available_now = trigger is None
     query = sq.start_running_aggregate(agg, sink, checkpoint, output_mode, trigger, available_now)
     sq.drain(query, available_now)
-    return read_latest(spark, sink, keys)
+    return read_latest(spark, sink, keys, agg.schema)
 
 
 def stream_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of each micro-batch on the 5-second trigger, all batches together."""
     sink, checkpoint = _folders(spark, "batch-words")
-    query = sq.start_batch_word_count(table_stream(spark, data_dir, "text_lines"), sink, checkpoint)
+    lines = table_stream(spark, data_dir, "text_lines")
+    query = sq.start_batch_word_count(lines, sink, checkpoint)
     sq.drain(query)
-    return read_batches(spark, sink).select(F.col("batch_id").cast("bigint"), "word", "counts")
+    return read_batches(spark, sink, sq.running_word_counts(lines).schema).select(F.col("batch_id").cast("bigint"), "word", "counts")
 
 
 def stream_console_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """The first ``rows`` lines of every micro-batch of the text stream, as printed."""
     sink, checkpoint = _folders(spark, "console-preview")
-    query = sq.start_logged_preview(table_stream(spark, data_dir, "text_lines"), sink, checkpoint, rows)
+    lines = table_stream(spark, data_dir, "text_lines")
+    query = sq.start_logged_preview(lines, sink, checkpoint, rows)
     sq.drain(query)
-    return read_batches(spark, sink).select(F.col("batch_id").cast("bigint"), "line_id", "file", "value")
+    return read_batches(spark, sink, lines.schema).select(F.col("batch_id").cast("bigint"), "line_id", "file", "value")
 
 
 def stream_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,25 +127,30 @@ def stream_resumable_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def kafka_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_order_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Messages of an exported order topic from the saved offsets on, saving new offsets.
 
-    Each micro-batch is stored and then the next offset of every partition is
-    saved, so a later run starts where this one stopped.
+    ``folder`` keeps messages and offsets from one call to the next; each call starts where the last one stopped, with a
+    checkpoint of its own. Every micro-batch is stored first, then the next offset of each partition.
     """
-    base = fresh_dir(spark, "topic-replay")
-    sink, checkpoint, store = f"{base}/sink", f"{base}/checkpoint", f"{base}/offsets"
+    folder = folder or fresh_dir(spark, "topic-replay")
+    sink, store, checkpoint = f"{folder}/messages", f"{folder}/offsets", fresh_dir(spark, "topic-replay-checkpoint")
+    topic = kafka.decode_messages(table_stream(spark, data_dir, "order_messages"))
     saved = kafka.load_offsets(spark, store)
-    messages = kafka.after_saved_offsets(
-        kafka.decode_messages(table_stream(spark, data_dir, "order_messages")), saved)
+    # This run adds to the store, so what was saved before is read once, now.
+    messages = kafka.after_saved_offsets(topic, None if saved is None else materialize(saved, spark, "start-offsets"))
+    run = run_of(spark, checkpoint)
+    keep = batch_folder_writer(sink, run=run)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch_folder_writer(sink)(batch, batch_id)
-        kafka.save_offsets(batch, store, batch_id)
+        batch.persist()
+        keep(batch, batch_id)
+        kafka.save_offsets(batch, store, batch_id, run)
+        batch.unpersist()
 
     query = sq.start_foreach_batch(messages, write, checkpoint, available_now=True)
     sq.drain(query, available_now=True)
-    return spark.read.parquet(sink).select(*kafka.MESSAGE_COLUMNS)
+    return read_batches(spark, sink, topic.schema).select(*kafka.MESSAGE_COLUMNS)
 
 
 # --- SQL oracles (DuckDB dialect): a drained stream equals the batch result ---

@@ -65,12 +65,12 @@ def read_delimited(spark: SparkSession, path: str, sep: str, schema: StructType
 def read_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """Read headerless CSV with every field as a string, named by position.
 
-    Standard quoting applies; empty unquoted fields read as null and spaces
+    Standard quoting applies, a quote inside a field being doubled; empty unquoted fields read as null and spaces
     inside fields are kept.
     """
     df = (spark.read.option("header", "false").option("inferSchema", "false")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .option("multiLine", "false").csv(path))
+          .option("multiLine", "false").option("escape", '"').csv(path))
     return df.toDF(*names)
 
 

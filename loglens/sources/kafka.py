@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,24 +29,35 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     )
 
 
-def starting_offsets_json(saved: Mapping[str, Mapping[int, int]] | None, topics: Sequence[str]) -> str:
-    """Kafka ``startingOffsets`` option: saved positions, ``-2`` (earliest) elsewhere."""
+def starting_offsets_json(saved: Mapping[str, Mapping[int, int]] | None, topics: Sequence[str],
+                          partitions: Mapping[str, Sequence[int]] | None = None) -> str:
+    """Kafka ``startingOffsets`` option: saved positions, ``-2`` (earliest) elsewhere.
+
+    Kafka's reader wants every partition named, so ``partitions`` lists those of
+    each topic; saved ones are known already.
+    """
     if not saved:
         return "earliest"
-    spec = {t: {str(p): int(o) for p, o in saved.get(t, {}).items()} for t in topics}
+    spec = {}
+    for topic in topics:
+        start = {p: -2 for p in (partitions or {}).get(topic, ())} | dict(saved.get(topic, {}))
+        if not start:
+            raise ValueError(f"no partition of topic {topic} is known; list them in partitions")
+        spec[topic] = {str(p): int(o) for p, o in sorted(start.items())}
     return json.dumps(spec)
 
 
 def kafka_stream(spark: SparkSession, brokers: str, topics: Sequence[str],
                  saved_offsets: Mapping[str, Mapping[int, int]] | None = None,
-                 max_offsets_per_trigger: int | None = None, **options: str) -> DataFrame:
+                 max_offsets_per_trigger: int | None = None, partitions: Mapping[str, Sequence[int]] | None = None,
+                 **options: str) -> DataFrame:
     """A stream of decoded messages, starting at saved offsets or the earliest.
 
     Once a query has a checkpoint, Spark resumes from it and ignores the start.
     """
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
               .option("subscribe", ",".join(topics))
-              .option("startingOffsets", starting_offsets_json(saved_offsets, topics)))
+              .option("startingOffsets", starting_offsets_json(saved_offsets, topics, partitions)))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for key, value in options.items():
@@ -54,11 +66,12 @@ def kafka_stream(spark: SparkSession, brokers: str, topics: Sequence[str],
 
 
 def kafka_batch(spark: SparkSession, brokers: str, topics: Sequence[str],
-                saved_offsets: Mapping[str, Mapping[int, int]] | None = None, **options: str) -> DataFrame:
+                saved_offsets: Mapping[str, Mapping[int, int]] | None = None,
+                partitions: Mapping[str, Sequence[int]] | None = None, **options: str) -> DataFrame:
     """The messages currently in the topics, from saved offsets to the latest."""
     reader = (spark.read.format("kafka").option("kafka.bootstrap.servers", brokers)
               .option("subscribe", ",".join(topics))
-              .option("startingOffsets", starting_offsets_json(saved_offsets, topics))
+              .option("startingOffsets", starting_offsets_json(saved_offsets, topics, partitions))
               .option("endingOffsets", "latest"))
     for key, value in options.items():
         reader = reader.option(key, value)
@@ -83,17 +96,19 @@ def next_offsets(batch: DataFrame) -> DataFrame:
     return batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
 
 
-def save_offsets(batch: DataFrame, store: str, batch_id: int) -> None:
-    """Record the batch's next offsets under ``store``; rewriting a batch id is harmless."""
-    (next_offsets(batch).withColumn("batch_id", F.lit(batch_id)).coalesce(1)
-     .write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}"))
+def save_offsets(batch: DataFrame, store: str, batch_id: int, run: int = 0) -> None:
+    """Record the batch's next offsets under ``store``; rewriting a batch of the same run is harmless."""
+    (next_offsets(batch).coalesce(1)
+     .write.mode("overwrite").parquet(f"{store}/run={run}/batch_id={batch_id}"))
 
 
 def load_offsets(spark: SparkSession, store: str) -> DataFrame | None:
     """The latest saved next offset per partition, or None when nothing is saved."""
     try:
         saved = spark.read.parquet(store)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return saved.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.operators import location
 from loglens.operators import orders as order_ops
 from loglens.operators.text import words
-from loglens.streaming.sinks import BatchWriter, batch_folder_writer
+from loglens.streaming.sinks import BatchWriter, batch_folder_writer, run_of
 
 DEFAULT_TRIGGER = "5 seconds"
 
@@ -56,13 +56,14 @@ def start_batch_word_count(lines: DataFrame, sink: str, checkpoint: str,
                            trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """Count words within each micro-batch separately, with no carry-over.
 
-    Rows ``(word, counts)`` of batch ``n`` land in ``<sink>/batch_id=n``; empty
-    batches write nothing.
+    Rows ``(word, counts)`` of batch ``n`` land in ``<sink>/run=<run>/batch_id=n``;
+    empty batches write nothing.
     """
+    keep = batch_folder_writer(sink, run=run_of(lines.sparkSession, checkpoint))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = words(batch).groupBy("word").agg(F.count(F.lit(1)).alias("counts"))
-        batch_folder_writer(sink)(counts, batch_id)
+        keep(counts, batch_id)
 
     return start_foreach_batch(lines, write, checkpoint, "append", trigger, available_now)
 
@@ -81,7 +82,7 @@ def start_running_aggregate(agg: DataFrame, sink: str, checkpoint: str, output_m
     ``complete`` rewrites every key each batch; ``update`` writes only the keys
     a batch changed, which suits large key spaces. Values are absolute totals.
     """
-    return start_foreach_batch(agg, batch_folder_writer(sink), checkpoint, output_mode,
+    return start_foreach_batch(agg, batch_folder_writer(sink, run=run_of(agg.sparkSession, checkpoint)), checkpoint, output_mode,
                                trigger, available_now)
 
 
@@ -151,14 +152,15 @@ def start_logged_preview(df: DataFrame, sink: str, checkpoint: str, rows: int =
                          trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """Print the first ``rows`` rows of every micro-batch and keep them in ``sink``.
 
-    The printed rows are also stored under ``<sink>/batch_id=<id>``, so what a
+    The printed rows are also stored in ``sink`` by run and batch, so what a
     person saw on the console can be looked at again later.
     """
+    keep = batch_folder_writer(sink, run=run_of(df.sparkSession, checkpoint))
 
     def show(batch: DataFrame, batch_id: int) -> None:
         head = batch.limit(rows)
         print(f"-------- batch {batch_id} --------")
         head.show(rows, truncate=False)
-        batch_folder_writer(sink)(head, batch_id)
+        keep(head, batch_id)
 
     return start_foreach_batch(df, show, checkpoint, "append", trigger, available_now)

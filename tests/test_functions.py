@@ -56,3 +56,20 @@ def test_wall_clock_truncation_ignores_the_session_zone(spark):
         assert (row.h, row.m) == (dt.datetime(2024, 3, 10, 2, 0), dt.datetime(2024, 3, 10, 2, 30))
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_trailing_line_breaks_and_java_numbers_are_refused(spark):
+    from pyspark.sql import functions as F
+
+    from loglens.functions.ip import ipv4_to_number
+    from loglens.functions.timefmt import parse_compact_time, parse_game_time
+    from loglens.operators.parsing import finite_double, price_of
+
+    good = ("1.0.1.0", "20240203130522", "2024年02月03日,x,13:05:22", "10.50", "7.5")
+    rows = [good, *[tuple(v + end for v in good) for end in ("\r", "\n", "\r\n", "\u2028", "\u0085")]]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
+    found = df.select(ipv4_to_number("a"), parse_compact_time("b"), parse_game_time("c"), price_of(F.col("d")), finite_double(F.col("e"))).collect()
+    assert None not in tuple(found[0])
+    assert all(tuple(r) == (None,) * 5 for r in found[1:])
+    levels = spark.createDataFrame([(v,) for v in ("7d", "0x1p3", "NaN", "Infinity", "1e999", "3", "-2.5", "1e2")], "v string")
+    assert [r[0] for r in levels.select(finite_double(F.col("v"))).collect()] == [None] * 5 + [3.0, -2.5, 100.0]

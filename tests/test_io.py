@@ -25,7 +25,7 @@ def test_round_trip_and_refuse_existing(spark, scratch, fmt):
     path = os.path.join(scratch, fmt)
     writer = {"csv": sinks.write_csv, "json": sinks.write_json, "parquet": sinks.write_parquet}[fmt]
     writer(people(spark), path)
-    back = spark.read.schema(SCHEMA).format(fmt).load(path)
+    back = spark.read.schema(SCHEMA).option("escape", '"').format(fmt).load(path)
     assert sorted(back.collect()) == sorted(people(spark).collect())
     before = sorted(os.listdir(path))
     with pytest.raises(AnalysisException):
@@ -130,3 +130,15 @@ def test_materialize_cuts_the_lineage(spark):
     assert sorted(tuple(r) for r in written.collect()) == sorted(tuple(r) for r in df.collect())
     plan = written._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" not in plan and "FileScan parquet" in plan
+
+
+def test_csv_quotes_by_doubling(spark, scratch):
+    from loglens.plans.people import write_csv_table
+    from loglens.sources.files import read_csv
+
+    with open(scratch + "/in.csv", "w", encoding="utf-8") as f:
+        f.write('1,"say ""hi"", bo",x\\y\n2,,""\n')
+    assert [tuple(r) for r in read_csv(spark, scratch + "/in.csv", ["a", "b", "c"]).collect()][0] == ("1", 'say "hi", bo', "x\\y")
+    rows = [(1, "", None, None, None), (2, None, 3, 1.5, ""), (3, 'a "b", c', 1, 0.0, "x\\"), (4, "\\", 1, 0.0, '"')]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(scratch + "/people.parquet")
+    assert sorted(tuple(r) for r in write_csv_table(spark, scratch).collect()) == rows

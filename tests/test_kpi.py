@@ -104,15 +104,27 @@ def test_reloading_replaces_the_table(spark, scratch):
     assert [r.line_id for r in spark.read.parquet(scratch + "/bad").collect()] == [len(LOG) + 1]
 
 
-def test_daily_reload_replaces_only_its_days(spark, scratch):
+def test_late_events_leave_earlier_loads_alone(spark, scratch):
     from loglens.plans.jobs import load_game_log
 
     def frame(rows):
         return spark.createDataFrame([(i + 1, v) for i, v in enumerate(rows)], "line_id bigint, value string")
 
-    path = scratch + "/events"
-    load_game_log(frame(LOG), path, scratch + "/bad1")
-    day2 = [v for v in LOG if "02月02日" in v][:2]
-    table = load_game_log(frame(day2), path, scratch + "/bad2", replace="days")
-    per_day = {r.day.isoformat(): r["count"] for r in table.groupBy("day").count().collect()}
-    assert per_day == {"2016-02-01": 3, "2016-02-02": 2, "2016-02-03": 2, "2016-02-04": 1}
+    path, bad = scratch + "/events", scratch + "/bad"
+    first = load_game_log(frame([*LOG, "short line"]), path, bad, load="d1").count()
+    late = [LOG[0], LOG[1].replace("年", "?"), "another short line"]
+    for _ in range(2):
+        table = load_game_log(frame(late), path, bad, load="d2")
+        assert table.count() == first + 2 and "load" not in table.columns
+    shorts = sorted(r.value for r in spark.read.parquet(bad).collect() if "short" in r.value)
+    assert shorts == ["another short line", "short line"]
+
+
+def test_session_lengths(spark):
+    # Made-up events; the times are minutes after ten.
+    marks = [("2", 0), ("2", 60), ("2", 120), ("3", 30), ("3", 125), ("3", 30), ("2", 180), ("3", 180), ("3", 200)]
+    rows = [("ann", kind, minute) for kind, minute in marks] + [("bo", "3", 5), ("bo", "2", 5)]
+    frame = spark.createDataFrame(rows, "username string, type string, m int").selectExpr(
+        "username", "type", "TIMESTAMP_NTZ'2024-02-01 10:00:00' + make_dt_interval(0, 0, m) AS time")
+    found = sorted(((r.username, r.login_time.hour, r.seconds, r.open_sessions) for r in kpi.session_lengths(frame).collect()), key=str)
+    assert found == [("ann", 10, 1800, 1), ("ann", 11, None, 1), ("ann", 12, 300, 1), ("ann", 13, 1200, 1), ("bo", 10, None, 1)]

@@ -1,5 +1,7 @@
 """Reports over the sf0.01 tables: laws between reports and bounds of estimates."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -224,3 +226,29 @@ def test_export_job_writes_four_formats_and_refuses_existing(spark, scratch):
     assert sorted(r.value for r in read_lines(spark, out + "/text").collect()) == ["1, ann,120", "4,cy, jr,130"]
     with pytest.raises(AnalysisException):
         export_young_people(spark, url, "P", out)
+
+
+def test_status_counts_add_up(spark, data_dir):
+    found = ip_location.status_by_province(spark, data_dir)
+    per_province = {r.province: r.n for r in found.groupBy("province").agg(F.sum("counts").alias("n")).collect()}
+    assert per_province == as_dict(ip_location.hits_by_province(spark, data_dir), "province", "counts")
+    assert found.where("status IS NULL").count() > 0
+
+
+def test_catalog_table_is_made_once(spark, data_dir):
+    from pyspark.errors import AnalysisException
+
+    from loglens.plans.people import create_catalog_table
+
+    name = f"people_{uuid.uuid4().hex[:8]}"
+    rows = create_catalog_table(spark, data_dir, name)
+    people = spark.read.parquet(f"{data_dir}/people.parquet").select("id", "name")
+    assert rows.count() == people.count() and rows.exceptAll(people).count() == 0
+    with pytest.raises(AnalysisException):
+        create_catalog_table(spark, data_dir, name)
+    assert spark.table(name).count() == people.count()
+
+
+def test_sql_province_function_is_a_join(spark, data_dir):
+    plan = ip_location.sql_province_function(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Python" not in plan and "Pandas" not in plan

@@ -13,12 +13,14 @@ def test_sort_people(spark):
 
 
 def test_joins(spark):
-    users = spark.createDataFrame([(1, "laozhao", "China"), (2, "laoduan", "USA"), (3, "laoyang", "Japan")],
+    # Made-up rows: a country listed twice, a null, a different case and a country that is missing.
+    users = spark.createDataFrame([(10, "Ines", "Chile"), (11, "Tomo", None), (12, "Ada", "chile"), (13, "Bo", "Kenya"), (14, "Li", "Peru")],
                                   "id bigint, name string, nation string")
-    nations = spark.createDataFrame([("China", "中国"), ("USA", "美国")], "ename string, cname string")
-    assert rel.inner_join(users, nations, "nation", "ename").count() == 2
+    nations = spark.createDataFrame([("Chile", "CL"), ("Chile", "Republic of Chile"), ("Kenya", "KE"), ("Fiji", "FJ")], "ename string, cname string")
+    inner = rel.inner_join(users, nations, "nation", "ename").collect()
+    assert sorted((r.id, r.cname) for r in inner) == [(10, "CL"), (10, "Republic of Chile"), (13, "KE")]
     left = rel.left_join(users, nations, "nation", "ename").collect()
-    assert len(left) == 3 and sum(r.cname is None for r in left) == 1
+    assert len(left) == 6 and sorted(r.id for r in left if r.cname is None) == [11, 12, 14]
 
 
 @pytest.mark.parametrize("strategy,operator", [("broadcast", "BroadcastHashJoin"), ("sort-merge", "SortMergeJoin")])

@@ -90,6 +90,35 @@ def test_saved_offsets(spark):
     assert rest.count() == 2 + 5
     assert kafka.starting_offsets_json(None, ["orders"]) == "earliest"
     assert kafka.starting_offsets_json({"orders": {0: 3}}, ["orders"]) == '{"orders": {"0": 3}}'
+    found = kafka.starting_offsets_json({"a": {0: 3}}, ["a", "b"], {"a": [0, 1], "b": [0]})
+    assert found == '{"a": {"0": 3, "1": -2}, "b": {"0": -2}}'
+
+
+def test_new_checkpoint_goes_on_from_saved_offsets(spark, scratch):
+    from loglens.plans.streams import kafka_order_messages, stream_revenue_by_category, stream_running_word_count
+
+    def add(name, low, high):
+        (spark.range(low, high, 1, 2).selectExpr("CAST(NULL AS STRING) AS key", "'x 1.0.1.0 books x 1' AS value", "'orders' AS topic", "0 AS partition",
+                                                 "id AS offset", "TIMESTAMP'2024-02-01' AS timestamp").write.mode("append").parquet(f"{scratch}/{name}/order_messages.parquet"))
+
+    add("data", 0, 50)
+    assert kafka_order_messages(spark, scratch + "/data", scratch + "/kept").count() == 50
+    add("data", 50, 80)
+    rows = kafka_order_messages(spark, scratch + "/data", scratch + "/kept").collect()
+    assert sorted(r.offset for r in rows) == list(range(80))
+    add("none", 0, 0)
+    assert stream_revenue_by_category(spark, scratch + "/none").collect() == []
+
+
+def test_running_total_is_right_after_a_new_checkpoint(spark, scratch):
+    src, sink = scratch + "/in", scratch + "/out"
+    for n, text in enumerate(["a", "a", "a a a"]):
+        add_text(src, f"{n}.txt", [text])
+        if n == 1:
+            continue
+        for _ in range(2 - n // 2):  # the first checkpoint sees more batches than the second
+            sq.drain(sq.start_running_aggregate(sq.running_word_counts(text_stream(spark, src)), sink, f"{scratch}/ck{n}", available_now=True), True)
+    assert {r.word: r.counts for r in read_latest(spark, sink, ["word"]).collect()} == {"a": 5}
 
 
 def test_client_writer_sets_absolute_values(spark, scratch):
@@ -137,4 +166,4 @@ def test_upsert_table_keeps_the_latest_value_per_key(spark, scratch):
     write(spark.createDataFrame([("category", "books", 5)], schema), 2)
     got = {(r.metric, r.key): r.value for r in read_latest(spark, scratch + "/t", ["metric", "key"]).collect()}
     assert got == {("category", "books"): 5, ("total", "T"): 1}
-    assert sorted(os.listdir(scratch + "/t")) == ["batch_id=0", "batch_id=2"]
+    assert sorted(os.listdir(scratch + "/t/run=0")) == ["batch_id=0", "batch_id=2"]
