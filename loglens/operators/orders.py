@@ -74,6 +74,29 @@ def hourly_revenue_by_region(orders: DataFrame, rules: DataFrame, default: str =
         revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("orders"))
 
 
+def late_order_share(orders: DataFrame, delay_seconds: int = 60, time_col: str = "timestamp") -> DataFrame:
+    """``(minute, orders, late_orders, late_share)`` per minute of the message time.
+
+    An order is late if it was placed more than ``delay_seconds`` before its
+    message arrived. Orders without an order time are left out.
+    """
+    arrived = F.col(time_col).cast("timestamp_ntz")
+    is_late = F.timestamp_add("SECOND", F.lit(delay_seconds), order_time()) < arrived
+    counts = (orders.where(F.col("order_ms").isNotNull()).groupBy(truncate_wall_clock(arrived, "minute").alias("minute"))
+              .agg(F.count(F.lit(1)).alias("orders"), F.count_if(is_late).alias("late_orders")))
+    return counts.withColumn("late_share", F.col("late_orders") / F.col("orders"))
+
+
+def first_sent(messages: DataFrame) -> DataFrame:
+    """Each order's first message: of those equal in topic, key and value, the earliest, then lowest partition and offset.
+
+    A producer that gets no answer sends its message again. Repeats are combined
+    before the shuffle, however many there are.
+    """
+    position = F.struct("timestamp", "partition", "offset")
+    return messages.groupBy("topic", "key", "value").agg(F.min(position).alias("_first")).select("topic", "key", "value", "_first.*")
+
+
 def order_metric_rows(located: DataFrame) -> DataFrame:
     """Each located order as three ``(metric, key, price)`` rows.
 

@@ -164,7 +164,8 @@ def parse_game_log_with_rejects(lines: DataFrame, id_col: str = "line_id",
     rows = staged.where(F.size(f) >= 9).select(
         "line_id",
         field(f, 0).alias("type"),
-        parse_game_time(field(f, 1)).alias("time"),
+        # Unpacked from a list of one, so that filters on the time use it instead of parsing it again.
+        F.inline(F.array(F.struct(parse_game_time(field(f, 1)).alias("time")))),
         field(f, 2).alias("ip"),
         field(f, 3).alias("username"),
         field(f, 4).alias("job"),
@@ -194,10 +195,11 @@ def price_of(text: Column, precision: int = 18, scale: int = 2) -> Column:
 
 def parse_orders_with_rejects(messages: DataFrame, value_col: str = "value",
                               id_cols: tuple[str, ...] = ("topic", "partition", "offset")) -> Parsed:
-    """Typed orders ``(order_ms, ip, ip_num, category, price)`` and short messages.
+    """Typed orders ``(order_ms, ip, ip_num, category, product, price)`` and short messages.
 
     A message is ``order_ms ip category product price`` separated by single
-    spaces; messages with fewer than five fields are rejected.
+    spaces; messages with fewer than five fields are rejected. ``order_ms`` is
+    null unless it has 1 to 13 digits.
     """
     parts = split_fields(value_col, " ")
     staged = messages.select("*", parts.alias("_f"))
@@ -207,10 +209,11 @@ def parse_orders_with_rejects(messages: DataFrame, value_col: str = "value",
     order_ms = field(f, 0)
     rows = staged.where(F.size(f) >= 5).select(
         *id_cols, *keep,
-        F.when(order_ms.rlike(r"^[0-9]{1,18}\z"), order_ms.cast("bigint")).alias("order_ms"),
+        F.when(order_ms.rlike(r"^[0-9]{1,13}\z"), order_ms.cast("bigint")).alias("order_ms"),
         ip.alias("ip"),
         ipv4_to_number(ip).alias("ip_num"),
         field(f, 2).alias("category"),
+        field(f, 3).alias("product"),
         price_of(field(f, 4)).alias("price"),
     )
     rejects = staged.where(F.size(f) < 5).select(*id_cols, value_col)

@@ -100,6 +100,11 @@ def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.session_lengths(_events(spark, data_dir))
 
 
+def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's latest state, with the dates of registration and last login."""
+    return kpi.player_profiles(_events(spark, data_dir))
+
+
 def average_max_level(spark: SparkSession, data_dir: str, start: str = "2024-02-01 00:00:00",
                       days: int = 3) -> DataFrame:
     """Mean of users' highest register/upgrade level over ``days`` days from ``start``."""
@@ -167,6 +172,19 @@ per AS (SELECT c.day, COUNT(*) AS registered, COUNT(l.username) AS retained
 SELECT days.day, COALESCE(registered, 0) AS registered, COALESCE(retained, 0) AS retained,
        CASE WHEN COALESCE(registered, 0) = 0 THEN NULL ELSE retained / registered END AS rate
 FROM days LEFT JOIN per ON days.day = per.day"""
+SESSION_LENGTHS_SQL = f"""WITH marks AS (SELECT DISTINCT username, type, time FROM {_EV} WHERE type IN ('2', '3') AND time IS NOT NULL),
+logins AS (SELECT username, time AS login_time, lead(time) OVER (PARTITION BY username ORDER BY time) AS next_login
+           FROM marks WHERE type = '2'),
+sessions AS (SELECT l.username, l.login_time, MIN(o.time) AS logout_time FROM logins l
+             LEFT JOIN (SELECT * FROM marks WHERE type = '3') o ON o.username = l.username AND o.time > l.login_time
+               AND (l.next_login IS NULL OR o.time <= l.next_login) GROUP BY l.username, l.login_time)
+SELECT username, login_time, logout_time, date_diff('second', login_time, logout_time) AS seconds,
+  COUNT(*) FILTER (WHERE logout_time IS NULL) OVER (PARTITION BY username) AS open_sessions FROM sessions"""
+PLAYER_PROFILES_SQL = f"""SELECT username, registered_at, last_login, time AS last_seen, job, gender, level, money, gold
+FROM (SELECT *, MIN(CASE WHEN type = '1' THEN time END) OVER player AS registered_at,
+        MAX(CASE WHEN type = '2' THEN time END) OVER player AS last_login,
+        row_number() OVER (PARTITION BY username ORDER BY time DESC, line_id DESC) AS n
+      FROM {_EV} WHERE time IS NOT NULL WINDOW player AS (PARTITION BY username)) WHERE n = 1"""
 AVERAGE_MAX_LEVEL_SQL = f"""SELECT AVG(m) AS avg_max_level FROM (
   SELECT username, MAX(level) AS m FROM {_EV} WHERE type IN ('1', '4')
   AND time >= TIMESTAMP '2024-02-01 00:00:00' AND time < TIMESTAMP '2024-02-04 00:00:00' GROUP BY username)"""

@@ -76,6 +76,12 @@ def status_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return location.status_by_region(read_table(spark, data_dir, "access_lines"), _rules(spark, data_dir))
 
 
+def web_visits(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Visits: runs of requests from one address without a pause of more than ``gap_seconds``."""
+    timed = parse_access_log_times(read_table(spark, data_dir, "access_lines"))
+    return location.visits(timed, _rules(spark, data_dir), gap_seconds)
+
+
 def distinct_ips_by_province_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct client addresses per province."""
     return location.distinct_ips_by_region_approx(_log(spark, data_dir), _rules(spark, data_dir))
@@ -136,9 +142,23 @@ GROUP BY province ORDER BY counts DESC"""
 SQL_PROVINCE_FUNCTION_SQL = f"""SELECT NULLIF(province, 'unknown') AS province, COUNT(*) AS counts
 FROM ({LABEL_ACCESS_BY_PROVINCE_SQL}) GROUP BY 1"""
 
-HOURLY_HITS_BY_PROVINCE_SQL = f"""WITH rules AS ({IP_RULES_SQL}),
-log AS (SELECT CASE WHEN regexp_full_match(f[1], '[0-9]{{14}}') THEN try_strptime(f[1], '%Y%m%d%H%M%S') END AS t, {IPV4_NUMBER_SQL.format(ip='f[2]')} AS ip_num
-        FROM (SELECT string_split(value, '|') AS f FROM access_lines))
+TIMED_LOG_SQL = f"""SELECT CASE WHEN regexp_full_match(f[1], '[0-9]{{14}}') THEN try_strptime(f[1], '%Y%m%d%H%M%S') END AS t,
+  {IPV4_NUMBER_SQL.format(ip='f[2]')} AS ip_num, f[7] AS status
+FROM (SELECT string_split(value, '|') AS f FROM access_lines)"""
+
+WEB_VISITS_SQL = f"""WITH rules AS ({IP_RULES_SQL}),
+marked AS (SELECT t, ip_num, COALESCE(t > lag(t) OVER (PARTITION BY ip_num ORDER BY t) + INTERVAL 30 MINUTE, true) AS is_new
+           FROM ({TIMED_LOG_SQL}) WHERE t IS NOT NULL AND ip_num IS NOT NULL),
+numbered AS (SELECT t, ip_num, SUM(CAST(is_new AS INTEGER)) OVER (PARTITION BY ip_num ORDER BY t) AS visit FROM marked),
+visits AS (SELECT ip_num, MIN(t) AS visit_start, MAX(t) AS visit_end, COUNT(*) AS requests FROM numbered GROUP BY ip_num, visit)
+SELECT v.*, COALESCE(r.province, 'unknown') AS province
+FROM visits v LEFT JOIN rules r ON v.ip_num BETWEEN r.start_num AND r.end_num"""
+
+STATUS_BY_PROVINCE_SQL = f"""WITH rules AS ({IP_RULES_SQL}), log AS ({TIMED_LOG_SQL})
+SELECT l.status, COALESCE(r.province, 'unknown') AS province, COUNT(*) AS counts
+FROM log l LEFT JOIN rules r ON l.ip_num BETWEEN r.start_num AND r.end_num GROUP BY 1, 2"""
+
+HOURLY_HITS_BY_PROVINCE_SQL = f"""WITH rules AS ({IP_RULES_SQL}), log AS ({TIMED_LOG_SQL})
 SELECT date_trunc('hour', l.t) AS hour, COALESCE(r.province, 'unknown') AS province, COUNT(*) AS counts
 FROM log l LEFT JOIN rules r ON l.ip_num BETWEEN r.start_num AND r.end_num
 WHERE l.t IS NOT NULL

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators import orders as ops
 from loglens.operators.parsing import parse_ip_rules, parse_orders, parse_orders_with_rejects
 from loglens.plans.ip_location import IP_RULES_SQL, IPV4_NUMBER_SQL
-from loglens.session import materialize
+from loglens.plans.jobs import load_orders
+from loglens.session import fresh_dir, materialize
 from loglens.sources.files import read_table
 
 
@@ -58,6 +59,17 @@ def hourly_revenue_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.hourly_revenue_by_region(_orders(spark, data_dir), _rules(spark, data_dir))
 
 
+def late_order_share(spark: SparkSession, data_dir: str, delay_seconds: int = 60) -> DataFrame:
+    """Per minute of broker time, the share of orders that arrived more than ``delay_seconds`` late."""
+    return ops.late_order_share(_orders(spark, data_dir), delay_seconds)
+
+
+def load_order_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The order topic loaded into a clean table by order day, each order once; returns the table read back."""
+    out = out_dir or fresh_dir(spark, "order-table")
+    return load_orders(read_table(spark, data_dir, "order_messages"), _rules(spark, data_dir), f"{out}/orders", f"{out}/quarantine")
+
+
 def order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, per-category and per-province revenue as ``(metric, key, revenue)``."""
     return ops.order_metrics(_orders(spark, data_dir), _rules(spark, data_dir))
@@ -66,8 +78,8 @@ def order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- SQL oracles (DuckDB dialect) -------------------------------------------
 
 ORDERS_WITH_TIME_SQL = f"""SELECT topic, "partition", "offset", "timestamp",
-  CASE WHEN regexp_full_match(f[1], '[0-9]{{1,18}}') THEN CAST(f[1] AS BIGINT) END AS order_ms, f[2] AS ip,
-  {IPV4_NUMBER_SQL.format(ip='f[2]')} AS ip_num, f[3] AS category,
+  CASE WHEN regexp_full_match(f[1], '[0-9]{{1,13}}') THEN CAST(f[1] AS BIGINT) END AS order_ms, f[2] AS ip,
+  {IPV4_NUMBER_SQL.format(ip='f[2]')} AS ip_num, f[3] AS category, f[4] AS product,
   CASE WHEN regexp_full_match(f[5], '-?[0-9]+(\\.[0-9]{{1,2}})?') THEN TRY_CAST(f[5] AS DECIMAL(18,2)) END AS price
 FROM (SELECT *, string_split(value, ' ') AS f FROM order_messages) WHERE len(f) >= 5"""
 
@@ -88,7 +100,15 @@ UNION ALL SELECT 'category', category, COALESCE(SUM(price), 0) FROM {_ORD} GROUP
 UNION ALL SELECT 'province', province, COALESCE(SUM(price), 0) FROM {_LOCATED} GROUP BY province"""
 REVENUE_PER_MINUTE_SQL = f"""SELECT date_trunc('minute', "timestamp") AS minute,
   COALESCE(SUM(price), 0) AS revenue, COUNT(*) AS orders FROM {_ORD} GROUP BY 1"""
-TOTAL_REVENUE_BY_KEY_SQL = f"SELECT 'TOTAL_INCOME' AS key, COALESCE(SUM(price), 0) AS revenue FROM {_ORD}"
+LATE_ORDER_SHARE_SQL = f"""SELECT *, late_orders / orders AS late_share FROM (
+  SELECT date_trunc('minute', "timestamp") AS minute, COUNT(*) AS orders,
+    COUNT(*) FILTER (WHERE epoch_ms(order_ms) + INTERVAL 60 SECOND < "timestamp") AS late_orders
+  FROM {_ORD} WHERE order_ms IS NOT NULL GROUP BY 1)"""
+_FIRST_SENT = """(SELECT * FROM order_messages QUALIFY
+  row_number() OVER (PARTITION BY topic, key, value ORDER BY "timestamp", "partition", "offset") = 1)"""
+LOAD_ORDER_TABLE_SQL = f"""SELECT topic, "partition", "offset", epoch_ms(order_ms) AS order_time, category, product, price,
+  province, CAST(epoch_ms(order_ms) AS DATE) AS day FROM {_LOCATED.replace("order_messages", _FIRST_SENT)}"""
+TOTAL_REVENUE_BY_KEY_SQL =f"SELECT 'TOTAL_INCOME' AS key, COALESCE(SUM(price), 0) AS revenue FROM {_ORD}"
 ORDER_MESSAGE_REJECTS_SQL = """SELECT topic, "partition", "offset", value FROM order_messages
 WHERE len(string_split(value, ' ')) < 5"""
 HOURLY_REVENUE_BY_PROVINCE_SQL = f"""SELECT date_trunc('hour', epoch_ms(order_ms)) AS hour, province,

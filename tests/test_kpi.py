@@ -120,6 +120,14 @@ def test_late_events_leave_earlier_loads_alone(spark, scratch):
     assert shorts == ["another short line", "short line"]
 
 
+def test_player_profiles(ev):
+    found = {r.username: r for r in kpi.player_profiles(ev).collect()}
+    assert set(found) == {"ann", "bo", "cy"}
+    ann, cy = found["ann"], found["cy"]
+    assert (ann.registered_at, ann.last_login, ann.last_seen) == (dt.datetime(2016, 2, 1), dt.datetime(2016, 2, 2, 9), dt.datetime(2016, 2, 3, 12))
+    assert (ann.job, ann.level, cy.level, cy.last_seen) == ("mage", 7.0, 1.0, dt.datetime(2016, 2, 2, 10))
+
+
 def test_session_lengths(spark):
     # Made-up events; the times are minutes after ten.
     marks = [("2", 0), ("2", 60), ("2", 120), ("3", 30), ("3", 125), ("3", 30), ("2", 180), ("3", 180), ("3", 200)]
