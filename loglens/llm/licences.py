@@ -19,6 +19,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.llm.samples import sample_texts
+
 #: Notices of each licence family, as projects write them.
 NOTICES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
@@ -166,8 +168,7 @@ def find_licence(text: Column, model: LicenceModel) -> Column:
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notice of every document; nulls where nothing speaks of licences."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    texts = [r[0] for r in docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select("text", "doc_id")
-             .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE).select("text").collect()]
+    texts = sample_texts(docs, SAMPLE)
     cue = re.compile("|".join(CUES), re.IGNORECASE)
     model = fit([line for text in texts for line in text.split("\n") if line.strip() and not cue.search(line)])
     return docs.select("doc_id", find_licence(F.col("text"), model).alias("found")).select("doc_id", "found.*")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.llm.samples import sample_texts
 from loglens.llm.words import byte_set, find_words, text_runs
 
 KINDS = ("assign", "access", "hex", "random")
@@ -116,9 +117,7 @@ def find_secrets(text: Column, ratios: np.ndarray) -> Column:
 
 def train_on(docs: DataFrame, text: str = "text", key: str = "doc_id") -> np.ndarray:
     """Train on strings from a fixed random sample of ``SAMPLE_TEXTS`` documents."""
-    ids = docs.select(F.col(key).alias("_key")).where("_key IS NOT NULL").orderBy(F.xxhash64("_key"), "_key").limit(SAMPLE_TEXTS)
-    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(ids.distinct()), "_key").orderBy("_key", "_text").limit(SAMPLE_TEXTS)
-    return train(*sample_strings([r["_text"] or "" for r in rows.collect()]))
+    return train(*sample_strings(sample_texts(docs, SAMPLE_TEXTS, text, key)))
 
 
 def _listed(spans: Column) -> Column:
