@@ -38,7 +38,7 @@ def plain(value):
     return value
 
 
-@pytest.mark.parametrize("report,sql", statements())
+@pytest.mark.parametrize("report,sql", list(statements()))
 def test_report_equals_its_statement(spark, data_dir, tables, report, sql):
     found, wanted = report(spark, data_dir), tables.sql(sql)
     assert found.columns == wanted.columns
