@@ -4,7 +4,7 @@ Two lines within ``EDITS`` edits agree in at least one of ``EDITS`` + 1 segments
 shorter line, shifted by no more than the edits allow. So each line is split into
 such segments, and its own substrings are looked up where a segment of a line of
 each possible length could stand. Lines that meet are compared by banded
-bit-parallel edit distance. Lengths and edits count UTF-8 bytes.
+bit-parallel edit distance. Lengths and edits count code points.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.components import components
 from loglens.llm.edits import distance_within
-from loglens.llm.words import hash_pieces, mix, text_runs
+from loglens.llm.words import code_points, hash_pieces, mix, text_runs
 from loglens.session import materialize
 
 EDITS = 2
@@ -44,6 +44,7 @@ def line_entries(line: Column) -> Column:
     def entries(lines: pa.Array) -> pa.Array:
         sizes, found, seen = [], [], set()
         for _, data, rows in text_runs(lines):
+            data, rows = code_points(data, rows)
             length = np.diff(rows)
             every = np.arange(len(length))
             whole = hash_pieces(data, rows, every, np.zeros(len(length), np.int64), length).tolist()
@@ -73,10 +74,10 @@ def line_entries(line: Column) -> Column:
     return entries(line)
 
 
-def _links(texts: list[bytes], part: np.ndarray, crossing: bool) -> list[tuple[int, int]]:
+def _links(texts: list[str], part: np.ndarray, crossing: bool) -> list[tuple[int, int]]:
     """Enough pairs within ``EDITS`` edits to join all lines that are so linked."""
     length = np.array([len(t) for t in texts])
-    counts = np.stack([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in texts]).astype(np.int32)
+    counts = np.stack([np.bincount(np.frombuffer(t.encode("utf-32-le"), np.uint32) & 255, minlength=256) for t in texts]).astype(np.int32)
     group = np.arange(len(texts))
     links = []
     for n in range(1, len(texts)):
@@ -106,7 +107,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield linked()
                 now, keys, texts, parts = (entry, p, q), [], [], []
             keys.append(key)
-            texts.append(line.encode())
+            texts.append(line)
             parts.append(part)
     if texts:
         yield linked()

@@ -68,6 +68,12 @@ def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[in
         row = end
 
 
+def code_points(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of UTF-8 bytes, and the row bounds within them."""
+    before = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32), before[rows]
+
+
 def find_words(data: np.ndarray, rows: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the longest stretches of ``inside`` bytes; none crosses a row bound."""
     is_in = np.zeros(len(data) + 2, bool)

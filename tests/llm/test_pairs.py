@@ -68,7 +68,7 @@ def test_components_of_a_path_and_a_star(spark):
 
 def test_lines_group_as_edit_distance_says(spark):
     draw = random.Random(8)
-    base = ["".join(draw.choices("abcdef ", k=draw.randrange(2, 30))) for _ in range(40)]
+    base = ["".join(draw.choices("abcdé中 ", k=draw.randrange(2, 30))) for _ in range(40)]
     lines = sorted({v for b in base for v in (b, varied(draw, b, 3), varied(draw, b, 3)) if v.strip()})
     docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
     found = {lines[r.id]: r.group for r in group_lines(docs, spark).collect()}
