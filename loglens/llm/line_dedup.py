@@ -75,20 +75,17 @@ def line_entries(line: Column) -> Column:
 
 
 def _links(texts: list[str], part: np.ndarray, crossing: bool) -> list[tuple[int, int]]:
-    """Enough pairs within ``EDITS`` edits to join all lines that are so linked."""
+    """All pairs within ``EDITS`` edits; if ``crossing``, only those of different parts."""
     length = np.array([len(t) for t in texts])
     counts = np.stack([np.bincount(np.frombuffer(t.encode("utf-32-le"), np.uint32) & 255, minlength=256) for t in texts]).astype(np.int32)
-    group = np.arange(len(texts))
     links = []
     for n in range(1, len(texts)):
-        near = (np.abs(length[:n] - length[n]) <= EDITS) & (group[:n] != group[n])
+        near = np.abs(length[:n] - length[n]) <= EDITS
         if crossing:
             near &= part[:n] != part[n]
         near = np.flatnonzero(near)
-        for m in near[np.abs(counts[near] - counts[n]).sum(1) <= 2 * EDITS]:
-            if group[m] != group[n] and distance_within(texts[m], texts[n], EDITS) <= EDITS:
-                group[group == group[m]] = group[n]
-                links.append((int(m), n))
+        near = near[np.abs(counts[near] - counts[n]).sum(1) <= 2 * EDITS]
+        links += [(int(m), n) for m in near if distance_within(texts[m], texts[n], EDITS) <= EDITS]
     return links
 
 
@@ -114,7 +111,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_lines(lines: DataFrame, spark: SparkSession) -> DataFrame:
-    """Links ``(a, b)`` between the keys of different lines within ``EDITS`` edits, from ``key`` and ``line``."""
+    """Every pair of different lines within ``EDITS`` edits, once, as their keys ``a`` < ``b``; from ``key`` and ``line``."""
     entries = lines.select("key", F.explode(line_entries(F.col("line"))).alias("entry"))
     same = Window.partitionBy("entry")
     shared = (entries.withColumns({"low": F.min("key").over(same), "high": F.max("key").over(same)}).where("low < high").select("entry", "key").distinct())
@@ -128,22 +125,26 @@ def near_lines(lines: DataFrame, spark: SparkSession) -> DataFrame:
     wanted = shared.select("key").distinct()
     texts = materialize(lines.join(wanted, "key").groupBy("key").agg(F.min("line").alias("line")), spark, "line-texts")
     compared = members.join(texts, "key").repartition("entry", "p", "q").sortWithinPartitions("entry", "p", "q", "key")
-    return compared.mapInArrow(_compare, "a bigint, b bigint")
+    return compared.mapInArrow(_compare, "a bigint, b bigint").distinct()
 
 
 def group_lines(docs: DataFrame, spark: SparkSession, text: str = "text", id: str = "doc_id") -> DataFrame:
-    """Every line with a word in it: ``id``, ``line`` (its number from 0), ``key``, ``group`` and ``kept``.
+    """Every line with a word in it: ``id``, ``line`` (its number from 0), ``key``, ``group``, ``links`` and ``kept``.
 
-    ``key`` is a hash of the line, ``group`` that of a line in its group. The first line of each group, by id (nulls
+    ``key`` is a hash of the line, ``group`` that of a line in its group,
+    ``links`` the number of different lines within ``EDITS`` edits of it. The first line of each group, by id (nulls
     last) and number, is kept, as is every row that repeats that id and number. Null texts have no lines.
     """
     lines = (docs.select(F.col(id).alias("id"), F.posexplode(F.split(F.col(text), "\n")).alias("number", "line"))
              .where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("key", F.xxhash64("line")))
-    linked = components(near_lines(lines.select("key", "line"), spark), spark)
-    grouped = lines.select("id", "number", "key").join(linked, F.col("key") == F.col("node"), "left").select("id", "number", "key", F.coalesce("root", "key").alias("group"))
+    pairs = materialize(near_lines(lines.select("key", "line"), spark), spark, "line-pairs")
+    links = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    linked = links.join(components(pairs, spark), "node", "left")
+    grouped = lines.select("id", "number", "key").join(linked, F.col("key") == F.col("node"), "left")
+    grouped = grouped.select("id", "number", "key", F.coalesce("root", "key").alias("group"), F.coalesce("links", F.lit(0)).alias("links"))
     grouped = materialize(grouped, spark, "lines")
     first = grouped.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "number")).alias("first"))
-    return grouped.join(first, "group").select("id", F.col("number").alias("line"), "key", "group",
+    return grouped.join(first, "group").select("id", F.col("number").alias("line"), "key", "group", "links",
                                                (F.struct(F.col("id").isNull(), "id", "number") == F.col("first")).alias("kept"))
 
 
@@ -156,6 +157,6 @@ def drop_repeated_lines(docs: DataFrame, spark: SparkSession, text: str = "text"
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of every document with its group, and whether it is the one that stays."""
+    """Every line of every document with its group, its number of links, and whether it is the one that stays."""
     found = group_lines(spark.read.parquet(f"{data_dir}/documents.parquet"), spark)
-    return found.select(F.col("id").alias("doc_id"), F.col("line").alias("line_no"), "group", "kept")
+    return found.select(F.col("id").alias("doc_id"), F.col("line").alias("line_no"), "group", "links", "kept")

@@ -71,8 +71,9 @@ def test_lines_group_as_edit_distance_says(spark):
     base = ["".join(draw.choices("abcdé中 ", k=draw.randrange(2, 30))) for _ in range(40)]
     lines = sorted({v for b in base for v in (b, varied(draw, b, 3), varied(draw, b, 3)) if v.strip()})
     docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
-    found = {lines[r.id]: r.group for r in group_lines(docs, spark).collect()}
-    assert same_partition(found, roots(lines, lambda a, b: edits(a, b) <= 2))
+    rows = group_lines(docs, spark).collect()
+    assert same_partition({lines[r.id]: r.group for r in rows}, roots(lines, lambda a, b: edits(a, b) <= 2))
+    assert {lines[r.id]: r.links for r in rows} == {a: sum(a != b and edits(a, b) <= 2 for b in lines) for a in lines}
 
 
 def test_repeated_lines_go_but_the_first(spark):
