@@ -1,10 +1,14 @@
 """Remove lines that repeat, exactly or with a few edits, across a corpus.
 
-Two lines within ``EDITS`` edits agree in at least one of ``EDITS`` + 1 segments of the
+Two lines are alike if at most one edit for every ``LENGTH_PER_EDIT`` characters of the
+shorter one, and no more than ``EDITS``, turns one into the other; very short lines are
+only alike if equal. Lines within k edits agree in at least one of k + 1 segments of the
 shorter line, shifted by no more than the edits allow. So each line is split into
 such segments, and its own substrings are looked up where a segment of a line of
 each possible length could stand. Lines that meet are compared by banded
 bit-parallel edit distance. Lengths and edits count code points.
+
+A line goes only if it is alike to a line that stays, not through a chain of others.
 """
 
 from __future__ import annotations
@@ -16,26 +20,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.components import components
 from loglens.llm.edits import distance_within
 from loglens.llm.words import code_points, hash_pieces, mix, text_runs
 from loglens.session import materialize
 
-EDITS = 2
+#: Most edits between lines that are alike, and length that a line needs for each of them.
+EDITS, LENGTH_PER_EDIT = 2, 10
 #: Lines compared with one another in one step; larger groups are dealt into parts, and every two parts meet.
 PART = 400
+#: So many links between lines that are still undecided are settled on the driver, in order.
+FEW_LINKS = 100_000
+
 
+def allowed_edits(length: np.ndarray) -> np.ndarray:
+    """Most edits between a line of each length and a line alike to it that isn't shorter."""
+    return np.minimum(EDITS, length // LENGTH_PER_EDIT)
 
-def _segments(length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the segments of lines of each length; the last ones take what doesn't divide."""
-    size, longer = np.divmod(length, EDITS + 1)
-    n = np.arange(EDITS + 1)
-    starts = size[:, None] * n + np.maximum(0, n - (EDITS + 1 - longer[:, None]))
+
+def _segments(length: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the ``edits`` + 1 segments of lines of each length; the last ones take what doesn't divide."""
+    size, longer = np.divmod(length, edits + 1)
+    n = np.arange(edits + 1)
+    starts = size[:, None] * n + np.maximum(0, n - (edits + 1 - longer[:, None]))
     return starts, np.append(starts[:, 1:], length[:, None], axis=1)
 
 
 def line_entries(line: Column) -> Column:
-    """Numbers that name a line's segments and lookups. Lines within ``EDITS`` edits share one.
+    """Numbers that name a line's segments and lookups. Different lines that are alike share one.
 
     Of equal lines handled together, only the first has entries; it stands for all.
     """
@@ -51,17 +62,18 @@ def line_entries(line: Column) -> Column:
             new = np.array([not (w in seen or seen.add(w)) for w in whole], bool)
             kept = every[new]
             names, owners = [], []
-            for shorter in range(EDITS + 1):
+            for edits, shorter in ((e, d) for e in range(1, EDITS + 1) for d in range(e + 1)):
                 target = length[kept] - shorter
-                some = kept[target >= 0]
-                starts, ends = _segments(target[target >= 0])
-                for n in range(EDITS + 1):
+                fit = allowed_edits(target) == edits
+                some, target = kept[fit], target[fit]
+                starts, ends = _segments(target, edits)
+                for n in range(edits + 1):
                     # A shift left of n edits before the segment, or of what is left after it, would leave another segment intact.
-                    low, high = max(-n, shorter - (EDITS - n)), min(n, shorter + (EDITS - n))
+                    low, high = max(-n, shorter - (edits - n)), min(n, shorter + (edits - n))
                     for shift in range(low, high + 1):
                         s, e = starts[:, n] + shift, ends[:, n] + shift
                         fits = (s >= 0) & (e <= length[some])
-                        names.append(mix(hash_pieces(data, rows, some[fits], s[fits], e[fits]) + mix(((length[some[fits]] - shorter) * (EDITS + 1) + n).astype(np.uint64))))
+                        names.append(mix(hash_pieces(data, rows, some[fits], s[fits], e[fits]) + mix((target[fits] * (EDITS + 1) + n).astype(np.uint64))))
                         owners.append(some[fits])
             names, owners = np.concatenate(names), np.concatenate(owners)
             order = np.argsort(owners, kind="stable")
@@ -75,17 +87,18 @@ def line_entries(line: Column) -> Column:
 
 
 def _links(texts: list[str], part: np.ndarray, crossing: bool) -> list[tuple[int, int]]:
-    """All pairs within ``EDITS`` edits; if ``crossing``, only those of different parts."""
+    """All pairs that are alike; if ``crossing``, only those of different parts."""
     length = np.array([len(t) for t in texts])
     counts = np.stack([np.bincount(np.frombuffer(t.encode("utf-32-le"), np.uint32) & 255, minlength=256) for t in texts]).astype(np.int32)
     links = []
     for n in range(1, len(texts)):
-        near = np.abs(length[:n] - length[n]) <= EDITS
+        most = allowed_edits(np.minimum(length[:n], length[n]))
+        near = np.abs(length[:n] - length[n]) <= most
         if crossing:
             near &= part[:n] != part[n]
         near = np.flatnonzero(near)
-        near = near[np.abs(counts[near] - counts[n]).sum(1) <= 2 * EDITS]
-        links += [(int(m), n) for m in near if distance_within(texts[m], texts[n], EDITS) <= EDITS]
+        near = near[np.abs(counts[near] - counts[n]).sum(1) <= 2 * most[near]]
+        links += [(int(m), n) for m in near if distance_within(texts[m], texts[n], int(most[m])) <= most[m]]
     return links
 
 
@@ -111,7 +124,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_lines(lines: DataFrame, spark: SparkSession) -> DataFrame:
-    """Every pair of different lines within ``EDITS`` edits, once, as their keys ``a`` < ``b``; from ``key`` and ``line``."""
+    """Every pair of different lines that are alike, once, as their keys ``a`` < ``b``; from ``key`` and ``line``."""
     entries = lines.select("key", F.explode(line_entries(F.col("line"))).alias("entry"))
     same = Window.partitionBy("entry")
     shared = (entries.withColumns({"low": F.min("key").over(same), "high": F.max("key").over(same)}).where("low < high").select("entry", "key").distinct())
@@ -128,31 +141,61 @@ def near_lines(lines: DataFrame, spark: SparkSession) -> DataFrame:
     return compared.mapInArrow(_compare, "a bigint, b bigint").distinct()
 
 
+def _gone(links: DataFrame, spark: SparkSession) -> DataFrame:
+    """The lines, ``key``, that go: in order of occurrence, each that is alike to an earlier one that stays.
+
+    ``links`` has the keys ``early`` and ``late`` of alike lines and the latter's place, ``late_at``. Each round settles the
+    lines that no undecided line comes before.
+    """
+    gone = []
+    while links.count() > FEW_LINKS:
+        stay = links.select("early").distinct().join(links.select(F.col("late").alias("early")).distinct(), "early", "left_anti")
+        gone.append(materialize(links.join(stay, "early").select(F.col("late").alias("key")).distinct(), spark, "gone-lines"))
+        for end in ("early", "late"):
+            links = links.join(gone[-1].withColumnRenamed("key", end), end, "left_anti")
+        links = materialize(links, spark, "line-links")
+    rest = set()
+    for early, late in links.orderBy("late_at").select("early", "late").collect():
+        if early not in rest:
+            rest.add(late)
+    found = spark.createDataFrame([(key,) for key in rest], "key bigint")
+    for some in gone:
+        found = found.union(some)
+    return found
+
+
 def group_lines(docs: DataFrame, spark: SparkSession, text: str = "text", id: str = "doc_id") -> DataFrame:
     """Every line with a word in it: ``id``, ``line`` (its number from 0), ``key``, ``group``, ``links`` and ``kept``.
 
-    ``key`` is a hash of the line, ``group`` that of a line in its group,
-    ``links`` the number of different lines within ``EDITS`` edits of it. The first line of each group, by id (nulls
-    last) and number, is kept, as is every row that repeats that id and number. Null texts have no lines.
+    ``key`` is a hash of the line, ``links`` the number of different lines alike to it. Lines are taken in order of their first
+    occurrence, by id (nulls last) and number: one that is alike to an earlier line that stays goes, and ``group`` is the key
+    of the first such line; any other stays, and is its own group. Of a line that stays, the first occurrence is
+    kept, as is every row that repeats its id and number. Null texts have no lines.
     """
     lines = (docs.select(F.col(id).alias("id"), F.posexplode(F.split(F.col(text), "\n")).alias("number", "line"))
              .where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("key", F.xxhash64("line")))
     pairs = materialize(near_lines(lines.select("key", "line"), spark), spark, "line-pairs")
-    links = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    linked = links.join(components(pairs, spark), "node", "left")
-    grouped = lines.select("id", "number", "key").join(linked, F.col("key") == F.col("node"), "left")
-    grouped = grouped.select("id", "number", "key", F.coalesce("root", "key").alias("group"), F.coalesce("links", F.lit(0)).alias("links"))
-    grouped = materialize(grouped, spark, "lines")
-    first = grouped.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "number")).alias("first"))
-    return grouped.join(first, "group").select("id", F.col("number").alias("line"), "key", "group", "links",
-                                               (F.struct(F.col("id").isNull(), "id", "number") == F.col("first")).alias("kept"))
+    places = materialize(lines.select("id", "number", "key"), spark, "lines")
+    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "number")
+    first = places.groupBy("key").agg(F.min(place).alias("first"))
+    counts = pairs.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
+    linked = materialize(first.join(counts, "key").select("key", F.struct("first", "key").alias("at")), spark, "linked-lines")
+    links = pairs.join(linked.toDF("a", "a_at"), "a").join(linked.toDF("b", "b_at"), "b")
+    links = links.select(F.least("a_at", "b_at").alias("early_at"), F.greatest("a_at", "b_at").alias("late_at"))
+    links = materialize(links.select(F.col("early_at.key").alias("early"), F.col("late_at.key").alias("late"), "early_at", "late_at"), spark, "line-links")
+    gone = _gone(links.select("early", "late", "late_at"), spark)
+    groups = links.join(gone.withColumnRenamed("key", "early"), "early", "left_anti").groupBy(F.col("late").alias("key")).agg(F.min("early_at")["key"].alias("group"))
+    each = first.join(counts, "key", "left").join(groups, "key", "left")
+    return places.join(each, "key").select("id", F.col("number").alias("line"), "key", F.coalesce("group", "key").alias("group"),
+                                           F.coalesce("links", F.lit(0)).alias("links"), (F.col("group").isNull() & (place == F.col("first"))).alias("kept"))
 
 
 def drop_repeated_lines(docs: DataFrame, spark: SparkSession, text: str = "text", id: str = "doc_id") -> DataFrame:
     """``docs`` without the lines that repeat an earlier one; blank lines stay."""
-    gone = group_lines(docs, spark, text, id).where("NOT kept").groupBy("id").agg(F.collect_set("line").alias("_gone")).withColumnRenamed("id", "_id")
+    # The key tells lines of documents with the same id apart.
+    gone = group_lines(docs, spark, text, id).where("NOT kept").groupBy("id").agg(F.collect_set(F.xxhash64("line", "key")).alias("_gone")).withColumnRenamed("id", "_id")
     joined = docs.join(gone, F.col(id).eqNullSafe(F.col("_id")), "left")
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_gone", F.xxhash64(i, F.xxhash64(line)))), "\n")
     return joined.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(left)).select(*docs.columns)
 
 

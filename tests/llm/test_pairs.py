@@ -72,8 +72,25 @@ def test_lines_group_as_edit_distance_says(spark):
     lines = sorted({v for b in base for v in (b, varied(draw, b, 3), varied(draw, b, 3)) if v.strip()})
     docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
     rows = group_lines(docs, spark).collect()
-    assert same_partition({lines[r.id]: r.group for r in rows}, roots(lines, lambda a, b: edits(a, b) <= 2))
-    assert {lines[r.id]: r.links for r in rows} == {a: sum(a != b and edits(a, b) <= 2 for b in lines) for a in lines}
+
+    def alike(a, b):
+        return a != b and edits(a, b) <= min(2, min(len(a), len(b)) // 10)
+
+    assert {lines[r.id]: r.links for r in rows} == {a: sum(alike(a, b) for b in lines) for a in lines}
+    stay, expected = [], {}
+    for line in lines:
+        expected[line] = next((s for s in stay if alike(s, line)), line)
+        stay += [line] * (expected[line] == line)
+    key = {lines[r.id]: r.key for r in rows}
+    assert {lines[r.id]: (r.group, r.kept) for r in rows} == {a: (key[b], a == b) for a, b in expected.items()}
+
+
+def test_a_line_goes_only_for_one_alike_that_stays(spark, monkeypatch):
+    chain = ["a" * n + "b" * (24 - n) for n in range(0, 12)]  # each is within two edits of the next two only
+    docs = spark.createDataFrame(list(enumerate([*chain, "A.", "B.", "No.", "A."])), "doc_id long, text string")
+    for few in (100, 0):  # settled in order, and by rounds
+        monkeypatch.setattr("loglens.llm.line_dedup.FEW_LINKS", few)
+        assert sorted(r.id for r in group_lines(docs, spark).where("kept").collect()) == [0, 3, 6, 9, 12, 13, 14]
 
 
 def test_repeated_lines_go_but_the_first(spark):
