@@ -2,8 +2,8 @@
 
 Passwords after a keyword, access keys and long hexadecimal strings have a known form.
 Other secrets are only random-looking: two Markov models of characters, one of random
-strings and one of ordinary identifiers, tell how much likelier a token is to be
-random. Both are trained from labelled samples: tokens of the corpus, and
+strings and one of ordinary identifiers, tell how much likelier each stretch of a
+token is to be random, so ordinary text around a secret doesn't hide it. Both are trained from labelled samples: tokens of the corpus, and
 strings found by the fixed patterns or drawn at random.
 """
 
@@ -26,9 +26,9 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-#: Shortest value after a keyword, access key, hexadecimal string, and token that the models judge.
+#: Shortest value after a keyword, access key, hexadecimal string, and stretch that the models find.
 LEAST = {"assign": 8, "access": 16, "hex": 32, "random": 20}
-#: A token is a secret if it is so much likelier random than ordinary: in total, and for each character (natural logarithms).
+#: A stretch is a secret if it is so much likelier random than ordinary: in total, and for each character (natural logarithms).
 LEAST_RATIO, LEAST_RATE = 15.0, 0.6
 #: Documents that samples are taken from, and random strings drawn, for training.
 SAMPLE_TEXTS, DRAWN = 1000, 3000
@@ -77,10 +77,43 @@ def sample_strings(texts: list[str], seed: int = 5) -> tuple[list[str], list[str
     return secrets, ordinary
 
 
+def _highest(ratios: np.ndarray) -> tuple[int, int]:
+    """Start and end of the long enough stretch of characters whose pairs have the highest sum."""
+    sums = np.append(0, np.cumsum(ratios, dtype=np.float64))
+    pairs = LEAST["random"] - 1
+    last = int((sums[pairs:] - np.minimum.accumulate(sums[:-pairs])).argmax())
+    return int(sums[:last + 1].argmin()), last + pairs + 1
+
+
+def random_stretches(ratios: np.ndarray) -> list[tuple[int, int]]:
+    """Starts and ends of the random-looking stretches of a token, from the ratio of each pair of neighbouring characters.
+
+    The stretch with the highest sum is judged first, then what is left on either side of it. If ordinary text
+    between secrets thins it out, the stretch that exceeds ``LEAST_RATE`` the most is judged instead.
+    """
+    found, parts = [], [(0, len(ratios) + 1)]
+    while parts:
+        low, high = parts.pop()
+        if high - low < LEAST["random"]:
+            continue
+        part = ratios[low:high - 1]
+        for less in (0, LEAST_RATE):
+            start, end = _highest(part - less)
+            total = part[start:end - 1].sum()
+            if total < LEAST_RATIO and not less:
+                break
+            if total >= max(LEAST_RATIO, LEAST_RATE * (end - start)):
+                found.append((low + start, low + end))
+                break
+        if total >= LEAST_RATIO or less:
+            parts += [(low, low + start), (low + end, high)]
+    return sorted(found)
+
+
 def find_secrets(text: Column, ratios: np.ndarray) -> Column:
     """All secrets of a text as structs ``kind``, ``start``, ``end`` (code points, end exclusive), by start, then kind.
 
-    A null text has none. Tokens that overlap a secret of a fixed form aren't reported again.
+    A null text has none. Random stretches that overlap a secret of a fixed form aren't reported again.
     """
 
     def in_text(text: str, judged: bool) -> list[tuple[int, int, int]]:
@@ -88,9 +121,10 @@ def find_secrets(text: Column, ratios: np.ndarray) -> Column:
         if judged:
             for m in re.finditer(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST["random"], text):
                 codes = np.frombuffer(m[0].encode(), np.uint8)
-                ratio = float(ratios[codes[:-1], codes[1:]].sum())
-                if ratio >= LEAST_RATIO and ratio >= LEAST_RATE * len(codes) and not any(s < m.end() and m.start() < e for s, _, e in found):
-                    found.append((m.start(), 3, m.end()))
+                for start, end in random_stretches(ratios[codes[:-1], codes[1:]]):
+                    start, end = m.start() + start, m.start() + end
+                    if not any(s < end and start < e for s, _, e in found):
+                        found.append((start, 3, end))
         return sorted(found)
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
