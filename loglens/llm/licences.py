@@ -124,11 +124,33 @@ def _pairs(words: Column) -> Column:
     return F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
 
 
+def _passages(lines: Column) -> Column:
+    """Each line, and each block of several lines between lines without a word, with its text, first line and number of lines."""
+    single = F.transform(lines, lambda line, i: F.struct(line.alias("text"), i.alias("first"), F.lit(1).alias("lines")))
+    blank = F.filter(F.transform(lines, lambda line, i: F.when(~line.rlike(r"[\p{L}\p{N}]"), i)), lambda i: i.isNotNull())
+    bounds = F.zip_with(F.concat(F.array(F.lit(-1)), blank), F.concat(blank, F.array(F.size(lines))), lambda a, b: F.struct((a + 1).alias("first"), (b - a - 1).alias("lines")))
+    blocks = F.transform(F.filter(bounds, lambda b: b["lines"] > 1), lambda b: F.struct(
+        F.array_join(F.slice(lines, b["first"] + 1, b["lines"]), " ").alias("text"), b["first"].alias("first"), b["lines"].alias("lines")))
+    return F.concat(single, blocks)
+
+
+def _notices(found: Column) -> Column:
+    """The passages that are notices. Of a line and a block around it with one family, the shortest confirmed one counts, or else the block."""
+
+    def rank(n: Column) -> Column:
+        return F.when(n["confirmed"], F.when(n["lines"] == 1, 3).otherwise(2)).otherwise(F.when(n["lines"] > 1, 1).otherwise(0))
+
+    known = F.filter(found, lambda n: n["family"] != UNKNOWN)
+    return F.flatten(F.transform(F.array(known), lambda all_: F.filter(all_, lambda n: ~F.exists(all_, lambda m: (
+        (m["family"] == n["family"]) & (rank(m) > rank(n)) & (m["paragraph"] < n["paragraph"] + n["lines"]) & (n["paragraph"] < m["paragraph"] + m["lines"]))))))
+
+
 def find_licence(text: Column, model: LicenceModel) -> Column:
-    """The likeliest licence notice in a text: ``family``, ``probability``, ``confirmed`` and ``paragraph`` (from 0).
+    """All licence notices in a text, ``notices``, and the likeliest of them, confirmed ones first.
 
-    Null for texts without a paragraph that speaks of licences; family ``unknown`` if
-    none of these is likely to be a notice. Paragraphs are lines.
+    Each has ``family``, ``probability``, ``confirmed``, ``paragraph`` (its first line, from 0) and ``lines``. Notices
+    are looked for in single lines and, since many are wrapped, in blocks between blank lines. Null for texts
+    that don't speak of licences; family ``unknown`` and no notices if nothing is likely to be one.
     """
     cue = "(?i)" + "|".join(CUES)
     weights = F.create_map(*[x for g, w in model.weights.items() for x in (F.lit(g), F.array(*[F.lit(v) for v in w]))])
@@ -136,11 +158,11 @@ def find_licence(text: Column, model: LicenceModel) -> Column:
                         for family, texts in NOTICES.items() for t in (_PYTHON_TOKEN.findall(n.lower()) for n in texts)])
     zero = F.array(*[F.lit(v) for v in model.offsets])
 
-    def judged(line: Column, number: Column) -> Column:
-        words = F.regexp_extract_all(F.lower(line), F.lit(_TOKEN), F.lit(0))
+    def judged(p: Column) -> Column:
+        words = F.regexp_extract_all(F.lower(p["text"]), F.lit(_TOKEN), F.lit(0))
         grams = F.array_distinct(F.concat(words, _pairs(words)))
         score = F.aggregate(F.array_intersect(grams, F.map_keys(weights)), zero, lambda a, g: F.zip_with(a, F.element_at(weights, g), lambda x, y: x + y))
-        return F.struct(number.alias("paragraph"), _pairs(words).alias("pairs"), F.transform(score, lambda v: v * model.scale).alias("score"))
+        return F.struct(p["first"].alias("paragraph"), p["lines"].alias("lines"), _pairs(words).alias("pairs"), F.transform(score, lambda v: v * model.scale).alias("score"))
 
     def likely(p: Column) -> Column:
         top = F.array_max(p["score"])
@@ -148,25 +170,28 @@ def find_licence(text: Column, model: LicenceModel) -> Column:
         known = F.slice(p["score"], 1, len(model.families) - 1)
         best = F.array_position(known, F.array_max(known)).cast("int")
         return F.struct((F.exp(F.array_max(known) - top) / total).alias("probability"), F.element_at(F.array(*[F.lit(f) for f in model.families]), best).alias("family"),
-                        (-p["paragraph"]).alias("back"), p["pairs"].alias("pairs"))
-
-    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(line.alias("line"), i.alias("i")))
-    found = F.transform(F.filter(lines, lambda x: x["line"].rlike(cue)), lambda x: judged(x["line"], x["i"]))
-    best = F.array_max(F.transform(found, likely))
+                        p["paragraph"].alias("paragraph"), p["lines"].alias("lines"), p["pairs"].alias("pairs"))
 
     def verdict(b: Column) -> Column:
         is_known = b["probability"] >= LEAST_PROBABILITY
         same = F.exists(notices, lambda n: (n["family"] == b["family"]) & (F.size(F.array_intersect(n["pairs"], b["pairs"])) >= CONFIRMED * F.size(F.array_distinct(n["pairs"]))))
         return F.struct(F.when(is_known, b["family"]).otherwise(UNKNOWN).alias("family"), b["probability"].alias("probability"),
-                        (is_known & same).alias("confirmed"), (-b["back"]).alias("paragraph"))
+                        (is_known & same).alias("confirmed"), b["paragraph"].alias("paragraph"), b["lines"].alias("lines"))
+
+    def likeliest(of: Column) -> Column:
+        return F.array_max(F.transform(of, lambda n: F.struct(n["confirmed"].alias("sure"), n["probability"].alias("p"), (-n["paragraph"]).alias("back"), n.alias("notice"))))["notice"]
 
-    # A list of one lets each step be worked out once.
-    some = F.transform(F.filter(F.array(best), lambda b: b.isNotNull()), verdict)
-    return F.when(text.rlike(cue), F.get(some, 0))
+    # Lists of one let each step be worked out once.
+    passages = F.flatten(F.transform(F.array(F.split(text, "\n")), _passages))
+    found = F.transform(F.transform(F.transform(F.filter(passages, lambda p: p["text"].rlike(cue)), judged), likely), verdict)
+    both = F.transform(F.array(found), lambda f: F.struct(f.alias("found"), _notices(f).alias("notices")))
+    best = F.transform(both, lambda x: F.struct(F.when(F.size(x["notices"]) > 0, likeliest(x["notices"])).otherwise(likeliest(x["found"])).alias("best"), x["notices"].alias("notices")))
+    fields = ("family", "probability", "confirmed", "paragraph", "lines")
+    return F.when(text.rlike(cue), F.get(F.transform(best, lambda x: F.struct(*[x["best"][f].alias(f) for f in fields], x["notices"].alias("notices"))), F.lit(0)))
 
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licence notice of every document; nulls where nothing speaks of licences."""
+    """The licence notices of every document and the likeliest one; nulls where nothing speaks of licences."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     texts = sample_texts(docs, SAMPLE)
     cue = re.compile("|".join(CUES), re.IGNORECASE)
