@@ -12,23 +12,30 @@ documents again and looks their links up.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+import tiktoken
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loglens.llm.words import mix, text_runs
+from loglens.llm.words import mix
 from loglens.session import materialize
 
-#: Bytes of text tokenized at once.
-RUN_BYTES = 1 << 20
+#: Documents tokenized at once, and bytes of tokens aligned at once; a longer document is taken whole.
+RUN_ROWS, RUN_BYTES = 500, 1 << 19
+#: Characters from which a text counts as long.
+LONG = 100_000
+#: How byte-level vocabularies cut texts into words before they merge bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Vectors of counts are summed by this many tasks, then by the next number, down to one.
 TREE = (256, 16, 1)
 
@@ -54,47 +61,68 @@ class Tokenizers(NamedTuple):
             return cls(a.read(), b.read())
 
 
-@lru_cache(maxsize=2)
-def _load(files: Tokenizers) -> tuple[Tokenizer, sentencepiece.SentencePieceProcessor, list[bytes], list[bytes]]:
+class Loaded:
     """Both tokenizers and the bytes of each of their tokens."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    first = Tokenizer.from_str(files.byte_level)
-    first.encode_special_tokens = True
-    letters, special = _byte_letters(), {i for i, t in first.get_added_tokens_decoder().items() if t.special}
-    entries = [b""] * first.get_vocab_size()
-    for entry, i in first.get_vocab().items():
-        entries[i] = entry.encode() if i in special else bytes(letters[c] for c in entry)
-    second = sentencepiece.SentencePieceProcessor(model_proto=files.pieces)
-    pieces = [bytes([int(second.id_to_piece(i)[3:-1], 16)]) if second.is_byte(i) else second.id_to_piece(i).replace("▁", " ").encode()
-              for i in range(second.get_piece_size())]
-    return first, second, entries, pieces
-
-
-def tokenize(text: Column, files: Tokenizers) -> Column:
-    """Ids ``a`` and ``b`` of the text's tokens, with a space before it.
-
-    Both are empty for null and empty texts, and for those that a tokenizer changes.
+
+    def __init__(self, files: Tokenizers):
+        content = json.loads(files.byte_level)
+        special = {t["id"] for t in content["added_tokens"] if t["special"]}
+        letters, vocabulary = _byte_letters(), content["model"]["vocab"]
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in content["model"]["merges"]]
+        merged = [vocabulary["".join(m)] for m in pairs]
+        if merged != sorted(merged):
+            raise ValueError("the vocabulary's ids must follow the order of its merges")
+        ranks = {bytes(letters[c] for c in entry): i for entry, i in vocabulary.items() if i not in special}
+        self.files = files
+        self.first = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.entries = [b""] * (max(ranks.values()) + 1)
+        for entry, i in ranks.items():
+            self.entries[i] = entry
+        self.second = second = sentencepiece.SentencePieceProcessor(model_proto=files.pieces)
+        self.pieces = [bytes([int(second.id_to_piece(i)[3:-1], 16)]) if second.is_byte(i) else second.id_to_piece(i).replace("▁", " ").encode()
+                       for i in range(second.get_piece_size())]
+        self.entry_sizes, self.piece_sizes = (np.array([len(e) for e in table]) for table in (self.entries, self.pieces))
+        self.kind = np.dtype(np.uint16 if max(len(self.entries), len(self.pieces)) <= 2**16 else np.uint32)
+
+    @cached_property
+    def long(self) -> Tokenizer:
+        """Gives the same tokens as merging by rank, which is much faster but fails on very long runs of white space."""
+        tokenizer = Tokenizer.from_str(self.files.byte_level)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encode(self, text: str) -> list[np.ndarray]:
+        """Tokens of both kinds of the text with a space before it; none if a tokenizer changes it."""
+        if text:
+            spaced = " " + text
+            a = self.first.encode_ordinary(spaced) if len(text) < LONG else self.long.encode(spaced, add_special_tokens=False).ids
+            b = self.second.encode(text, num_threads=1)  # adds the space itself
+            if b"".join(map(self.entries.__getitem__, a)) == spaced.encode() == b"".join(map(self.pieces.__getitem__, b)):
+                return [np.array(a, self.kind), np.array(b, self.kind)]
+        return [np.zeros(0, self.kind)] * 2
+
+
+@lru_cache(maxsize=2)
+def _load(files: Tokenizers) -> Loaded:
+    return Loaded(files)
+
+
+def tokenize(docs: DataFrame, files: Tokenizers, text: str = "text", id: str = "doc_id") -> DataFrame:
+    """For each document, its ``id`` and the tokens ``a`` and ``b`` of its text with a space before it.
+
+    Tokens are kept as the bytes of an array. Both are empty for null and empty texts, and for those that a tokenizer changes.
     """
 
-    @F.arrow_udf("a array<int>, b array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        first, second, entries, pieces = _load(files)
-        ids, sizes = ([], []), ([0], [0])
-        for row, _, rows in text_runs(texts, RUN_BYTES):
-            run = [t or "" for t in texts.slice(row, len(rows) - 1).to_pylist()]
-            spaced = [" " + t for t in run]
-            for t, s, a, b in zip(run, spaced, first.encode_batch_fast(spaced, add_special_tokens=False), second.encode(run, num_threads=1)):
-                a, whole = a.ids, s.encode()
-                if not t or b"".join(map(entries.__getitem__, a)) != whole or b"".join(map(pieces.__getitem__, b)) != whole:
-                    a, b = [], []
-                for found, size, own in zip(ids, sizes, (a, b)):
-                    found.append(np.array(own, np.int32))
-                    size.append(len(own))
-        lists = [pa.ListArray.from_arrays(pa.array(np.cumsum(size), pa.int32()), pa.array(np.concatenate(found) if found else [], pa.int32()))
-                 for found, size in zip(ids, sizes)]
-        return pa.StructArray.from_arrays(lists, ["a", "b"])
-
-    return encode(text)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load = _load(files)
+        for batch in batches:
+            for row in range(0, len(batch), RUN_ROWS):
+                part = batch.slice(row, RUN_ROWS)
+                found = [load.encode(t.as_py() or "") for t in part.column("text")]
+                yield pa.RecordBatch.from_arrays([part.column("id"), *(pa.array([x.tobytes() for x in own], pa.binary()) for own in zip(*found))], ["id", "a", "b"])
+
+    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    return rows.mapInArrow(encode, f"id {dict(rows.dtypes)['id']}, a binary, b binary")
 
 
 class Alignment(NamedTuple):
@@ -111,18 +139,25 @@ class Alignment(NamedTuple):
         return self.a[self.a_links].astype(np.uint64) << np.uint64(32) | self.b[self.b_links].astype(np.uint64)
 
 
-def _sizes(entries: list[bytes]) -> np.ndarray:
-    return np.array([len(e) for e in entries])
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in parts with about ``RUN_BYTES`` of tokens."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("a")).to_numpy(zero_copy_only=False))
+        row = 0
+        while row < len(batch):
+            end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + RUN_BYTES, "right")))
+            yield batch.slice(row, end - row)
+            row = end
 
 
-def align(batch: pa.RecordBatch, entries: list[bytes], pieces: list[bytes]) -> Alignment:
+def align(batch: pa.RecordBatch, load: Loaded) -> Alignment:
     """Link the tokens ``a`` and ``b`` of each row that end at the same byte."""
     ids, bounds, ends = [], [], []
-    for name, table in (("a", entries), ("b", pieces)):
-        column = batch.column(name)
-        ids.append(column.flatten().to_numpy(zero_copy_only=False))
-        bounds.append(np.append(0, np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64))
-        ends.append(np.cumsum(_sizes(table)[ids[-1]]))
+    for name, sizes in (("a", load.entry_sizes), ("b", load.piece_sizes)):
+        rows = batch.column(name).to_pylist()
+        ids.append(np.frombuffer(b"".join(rows), load.kind))
+        bounds.append(np.append(0, np.cumsum([len(r) // load.kind.itemsize for r in rows])).astype(np.int64))
+        ends.append(np.cumsum(sizes[ids[-1]]))
     # Both tokenizers give a document the same number of bytes, so ends of different documents never meet.
     at = np.searchsorted(ends[1], ends[0])
     a_links = np.flatnonzero(ends[1][at] == ends[0]) if len(at) else at
@@ -181,10 +216,10 @@ def count_pairs(tokens: DataFrame, files: Tokenizers) -> tuple[PairIndex, np.nda
     """An index of all different pairs of linked tokens, and how often each is linked in ``tokens``."""
 
     def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, _, entries, pieces = _load(files)
+        load = _load(files)
         seen = np.zeros(0, np.uint64)
-        for batch in batches:
-            seen = np.union1d(seen, align(batch, entries, pieces).pairs())
+        for batch in _parts(batches):
+            seen = np.union1d(seen, align(batch, load).pairs())
         yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64))], ["pair"])
 
     tokens = tokens.select("a", "b")
@@ -192,10 +227,10 @@ def count_pairs(tokens: DataFrame, files: Tokenizers) -> tuple[PairIndex, np.nda
     index = PairIndex(np.sort(keys))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, _, entries, pieces = _load(files)
+        load = _load(files)
         counts = np.zeros(len(index.keys), np.int64)
-        for batch in batches:
-            counts += np.bincount(index.find(align(batch, entries, pieces).pairs()), minlength=len(counts))
+        for batch in _parts(batches):
+            counts += np.bincount(index.find(align(batch, load).pairs()), minlength=len(counts))
         if counts.any():
             yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
 
@@ -233,8 +268,7 @@ def align_tokenizers(docs: DataFrame, spark: SparkSession, files: Tokenizers, te
     Documents without tokens (see :func:`tokenize`) have zeros and an empty ``groups_sha256``.
     Rows may repeat and count each time; ids aren't used and may be null.
     """
-    tokens = docs.select(F.col(id).alias("id"), tokenize(F.col(text), files).alias("t")).select("id", "t.a", "t.b")
-    tokens = materialize(tokens, spark, "tokens")
+    tokens = materialize(tokenize(docs, files, text, id), spark, "tokens")
     index, counts = count_pairs(tokens, files)
     b_of = (index.keys & np.uint64(2**32 - 1)).astype(np.int64)
     highest = np.zeros(int(b_of.max(initial=0)) + 1, np.int64)
@@ -242,10 +276,10 @@ def align_tokenizers(docs: DataFrame, spark: SparkSession, files: Tokenizers, te
     best = counts == highest[b_of]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, _, entries, pieces = _load(files)
-        a_digits, b_digits = _digits(entries, ",|"), _digits(pieces, ",;")
-        for batch in batches:
-            found = align(batch, entries, pieces)
+        load = _load(files)
+        a_digits, b_digits = _digits(load.entries, ",|"), _digits(load.pieces, ",;")
+        for batch in _parts(batches):
+            found = align(batch, load)
             places = index.find(found.pairs())
             links = np.searchsorted(found.a_links, found.a_bounds)
             n_links = np.diff(links)

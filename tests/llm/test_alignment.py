@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from loglens.llm.alignment import PairIndex, align_documents
+from loglens.llm.alignment import LONG, Loaded, PairIndex, Tokenizers, align_documents
 
 #: Made-up texts: special tokens as plain text, bytes without a piece, runs of spaces, a text that the piece tokenizer changes.
 TEXTS = ["Hello world, hello!", "<|endoftext|> <s> </s> <unk>", "naïve 漢字 😀\n\n  tab\t", "   ", "a▁b", "", None, "Hello world, hello!", "x" * 500,
@@ -67,3 +67,13 @@ def test_every_pair_has_a_place_of_its_own(n):
     index = PairIndex(keys)
     assert sorted(index.find(keys)) == list(range(len(keys)))
     assert (index.find(keys + np.uint64(2**61)) == -1).all()
+
+
+@pytest.mark.parametrize("text", [" " * 2 * LONG + "a", "ab\n" * LONG])
+def test_long_texts_have_the_same_tokens(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    load = Loaded(Tokenizers.read(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"))
+    a, b = load.encode(text)
+    assert a.tolist() == load.long.encode(" " + text).ids and load.piece_sizes[b].sum() == len(text) + 1
+    short = text[-LONG // 2:]
+    assert load.encode(short)[0].tolist() == load.long.encode(" " + short).ids
