@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loglens.operators.parsing import parse_access_log, parse_ip_rules, parse_orders
 from loglens.plans import ip_location as _ip_sql
 from loglens.plans import orders as _orders_sql
 from loglens.plans import text as _text_sql
 from loglens.session import fresh_dir, materialize
-from loglens.sources import kafka
+from loglens.sources import jdbc, kafka
 from loglens.sources.files import read_table
+from loglens.sources.topic_log import SCHEMA, topic_log_stream
 from loglens.streaming import queries as sq
-from loglens.streaming.sinks import batch_folder_writer, read_batches, read_latest, run_of
+from loglens.streaming.sinks import batch_folder_writer, merge_writer, read_batches, read_latest, run_of
 from loglens.streaming.sources import table_stream
 
 
@@ -41,7 +43,7 @@ def _run_aggregate(spark: SparkSession, agg: DataFrame, keys: list[str], label:
                    output_mode: str = "complete", trigger: str | None = None) -> DataFrame:
     sink, checkpoint = _folders(spark, label)
     available_now = trigger is None
-    query = sq.start_running_aggregate(agg, sink, checkpoint, output_mode, trigger, available_now)
+    query = sq.start_running_aggregate(agg, sink, checkpoint, output_mode, trigger, available_now, keys)
     sq.drain(query, available_now)
     return read_latest(spark, sink, keys, agg.schema)
 
@@ -111,11 +113,19 @@ def stream_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
         "minute", "revenue", "orders")
 
 
-def order_revenue_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue counters upserted as absolute totals every 5 seconds, read back."""
+def order_revenue_counters(spark: SparkSession, data_dir: str, url: str, table: str, properties: dict[str, str] | None = None,
+                           checkpoint: str | None = None) -> DataFrame:
+    """Revenue counters kept in a database ``table`` with one row per metric and key, read back from there.
+
+    Every 5 seconds, the totals that changed are merged into the table as absolute values; progress
+    is committed after that. The table is made if it doesn't exist. With the ``checkpoint`` of an earlier call, counting goes on from there.
+    """
+    checkpoint = checkpoint or fresh_dir(spark, "order-counters-checkpoint")
     agg = sq.order_counters(_orders(spark, data_dir), _rules(spark, data_dir))
-    return _run_aggregate(spark, agg, ["metric", "key"], "order-counters", "update",
-                          trigger=sq.DEFAULT_TRIGGER).select("metric", "key", "value")
+    jdbc.write_jdbc(spark.createDataFrame([], agg.schema), url, table, properties, column_types="metric VARCHAR(1000), key VARCHAR(1000)")
+    query = sq.start_foreach_batch(agg, merge_writer(url, table, ["metric", "key"], properties), checkpoint, "update", sq.DEFAULT_TRIGGER)
+    sq.drain(query)
+    return jdbc.read_jdbc(spark, url, table, properties).select("metric", "key", "value")
 
 
 def stream_resumable_copy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,18 +137,16 @@ def stream_resumable_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def kafka_order_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Messages of an exported order topic from the saved offsets on, saving new offsets.
+def copy_topic(spark: SparkSession, topic_log: str, folder: str | None = None) -> DataFrame:
+    """Messages of a topic log, each copied exactly once, from the saved offsets on.
 
     ``folder`` keeps messages and offsets from one call to the next; each call starts where the last one stopped, with a
-    checkpoint of its own. Every micro-batch is stored first, then the next offset of each partition.
+    checkpoint of its own. Every micro-batch is stored first, then the next offset of each partition. A stop between the
+    two leaves a batch without offsets, so the start then also follows from the messages of such batches.
     """
-    folder = folder or fresh_dir(spark, "topic-replay")
-    sink, store, checkpoint = f"{folder}/messages", f"{folder}/offsets", fresh_dir(spark, "topic-replay-checkpoint")
-    topic = kafka.decode_messages(table_stream(spark, data_dir, "order_messages"))
-    saved = kafka.load_offsets(spark, store)
-    # This run adds to the store, so what was saved before is read once, now.
-    messages = kafka.after_saved_offsets(topic, None if saved is None else materialize(saved, spark, "start-offsets"))
+    folder = folder or fresh_dir(spark, "topic-copy")
+    sink, store, checkpoint = f"{folder}/messages", f"{folder}/offsets", fresh_dir(spark, "topic-copy-checkpoint")
+    positions = kafka.offsets_as_dict(kafka.resume_positions(spark, read_batches(spark, sink, StructType.fromDDL(SCHEMA)), store))
     run = run_of(spark, checkpoint)
     keep = batch_folder_writer(sink, run=run)
 
@@ -148,9 +156,9 @@ def kafka_order_messages(spark: SparkSession, data_dir: str, folder: str | None
         kafka.save_offsets(batch, store, batch_id, run)
         batch.unpersist()
 
-    query = sq.start_foreach_batch(messages, write, checkpoint, available_now=True)
+    query = sq.start_foreach_batch(topic_log_stream(spark, topic_log, positions), write, checkpoint, available_now=True)
     sq.drain(query, available_now=True)
-    return read_batches(spark, sink, topic.schema).select(*kafka.MESSAGE_COLUMNS)
+    return read_batches(spark, sink, StructType.fromDDL(SCHEMA)).select(*kafka.MESSAGE_COLUMNS)
 
 
 # --- SQL oracles (DuckDB dialect): a drained stream equals the batch result ---
@@ -162,6 +170,4 @@ STREAM_REVENUE_BY_CATEGORY_SQL = _orders_sql.REVENUE_BY_CATEGORY_SQL
 STREAM_REVENUE_BY_PROVINCE_SQL = _orders_sql.REVENUE_BY_PROVINCE_SQL
 STREAM_ORDER_METRICS_SQL = _orders_sql.ORDER_METRICS_SQL
 STREAM_REVENUE_PER_MINUTE_SQL = _orders_sql.REVENUE_PER_MINUTE_SQL
-ORDER_REVENUE_COUNTERS_SQL = f"SELECT metric, key, revenue AS value FROM ({_orders_sql.ORDER_METRICS_SQL})"
 STREAM_RESUMABLE_COPY_SQL = 'SELECT key, value, topic, "partition", "offset" FROM order_messages'
-KAFKA_ORDER_MESSAGES_SQL = 'SELECT key, value, topic, "partition", "offset", "timestamp" FROM order_messages'

@@ -113,6 +113,19 @@ def load_offsets(spark: SparkSession, store: str) -> DataFrame | None:
     return saved.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
 
 
+def resume_positions(spark: SparkSession, stored: DataFrame, store: str) -> DataFrame:
+    """Next offset per partition after a stop: the saved one, or that after messages stored without saving it.
+
+    ``stored`` are the messages with their ``run`` and ``batch_id``; only batches without saved offsets are read.
+    """
+    after = next_offsets(stored)
+    if (saved := load_offsets(spark, store)) is None:
+        return after
+    done = spark.read.parquet(store).select("run", "batch_id").distinct()
+    unsaved = next_offsets(stored.join(F.broadcast(done), ["run", "batch_id"], "left_anti"))
+    return saved.unionByName(unsaved).groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+
+
 def offsets_as_dict(saved: DataFrame | None) -> dict[str, dict[int, int]]:
     """Saved offsets as ``{topic: {partition: offset}}`` for :func:`kafka_stream`.
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.operators import location
 from loglens.operators import orders as order_ops
 from loglens.operators.text import words
-from loglens.streaming.sinks import BatchWriter, batch_folder_writer, run_of
+from loglens.streaming.sinks import BatchWriter, batch_folder_writer, run_of, upsert_writer
 
 DEFAULT_TRIGGER = "5 seconds"
 
@@ -76,14 +76,17 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
 # --- running aggregates -------------------------------------------------------
 
 def start_running_aggregate(agg: DataFrame, sink: str, checkpoint: str, output_mode: str = "complete",
-                            trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
+                            trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
+                            keys: Sequence[str] | None = None, snapshot_every: int = 100) -> StreamingQuery:
     """Publish a streaming aggregate to an upsert table read with ``read_latest``.
 
     ``complete`` rewrites every key each batch; ``update`` writes only the keys
-    a batch changed, which suits large key spaces. Values are absolute totals.
+    a batch changed, which suits large key spaces. Values are absolute totals. With the names of its ``keys``, the table gets a
+    snapshot after every ``snapshot_every`` batches, so that reading it stays cheap.
     """
-    return start_foreach_batch(agg, batch_folder_writer(sink, run=run_of(agg.sparkSession, checkpoint)), checkpoint, output_mode,
-                               trigger, available_now)
+    run = run_of(agg.sparkSession, checkpoint)
+    write = upsert_writer(sink, keys, run, snapshot_every) if keys else batch_folder_writer(sink, run=run)
+    return start_foreach_batch(agg, write, checkpoint, output_mode, trigger, available_now)
 
 
 def total_revenue_stream(orders: DataFrame) -> DataFrame:

@@ -1,13 +1,18 @@
 import decimal
 import os
+import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from loglens.operators import orders as order_ops
 from loglens.operators.parsing import parse_orders
-from loglens.sources import kafka
+from loglens.plans.streams import copy_topic
+from loglens.sources import jdbc, kafka
+from loglens.sources.topic_log import TopicLogReader, write_topic_log
 from loglens.streaming import queries as sq
-from loglens.streaming.sinks import client_writer, read_batches, read_latest
+from loglens.streaming.sinks import batch_folder_writer, client_writer, merge_writer, read_batches, read_latest, upsert_writer
 from loglens.streaming.sources import folder_stream, text_stream
 
 D = decimal.Decimal
@@ -94,22 +99,81 @@ def test_saved_offsets(spark):
     assert found == '{"a": {"0": 3, "1": -2}, "b": {"0": -2}}'
 
 
-def test_new_checkpoint_goes_on_from_saved_offsets(spark, scratch):
-    from loglens.plans.streams import kafka_order_messages, stream_revenue_by_category, stream_running_word_count
-
-    def add(name, low, high):
-        (spark.range(low, high, 1, 2).selectExpr("CAST(NULL AS STRING) AS key", "'x 1.0.1.0 books x 1' AS value", "'orders' AS topic", "0 AS partition",
-                                                 "id AS offset", "TIMESTAMP'2024-02-01' AS timestamp").write.mode("append").parquet(f"{scratch}/{name}/order_messages.parquet"))
-
-    add("data", 0, 50)
-    assert kafka_order_messages(spark, scratch + "/data", scratch + "/kept").count() == 50
-    add("data", 50, 80)
-    rows = kafka_order_messages(spark, scratch + "/data", scratch + "/kept").collect()
-    assert sorted(r.offset for r in rows) == list(range(80))
-    add("none", 0, 0)
+def test_stream_without_messages_gives_an_empty_table(spark, scratch):
+    from loglens.plans.streams import stream_revenue_by_category
+
+    messages(spark, 0, 0).write.parquet(f"{scratch}/none/order_messages.parquet")
     assert stream_revenue_by_category(spark, scratch + "/none").collect() == []
 
 
+def messages(spark, low, high):
+    return spark.range(low, high, 1, 2).selectExpr(
+        "CAST(NULL AS STRING) AS key", "'x 1.0.1.0 books x 1' AS value", "'orders' AS topic", "CAST(id % 2 AS INT) AS partition",
+        "id DIV 2 AS offset", "TIMESTAMP'2024-02-01' AS timestamp")
+
+
+def test_new_checkpoint_goes_on_from_saved_offsets(spark, scratch):
+    log, kept = scratch + "/log", scratch + "/kept"
+    write_topic_log(messages(spark, 0, 50), log, segment=10)
+    assert copy_topic(spark, log, kept).count() == 50
+    write_topic_log(messages(spark, 50, 80), log, segment=10)
+    rows = copy_topic(spark, log, kept).collect()
+    assert sorted((r.offset, r.partition) for r in rows) == [(n // 2, n % 2) for n in range(80)]
+    assert copy_topic(spark, log, kept).count() == 80
+
+
+def test_stop_before_offsets_are_saved_repeats_nothing(spark, scratch, monkeypatch):
+    log, kept = scratch + "/log", scratch + "/kept"
+    for low, high in ((0, 40), (40, 70)):
+        write_topic_log(messages(spark, low, high), log)
+
+        def stop(*_):
+            raise RuntimeError("stopped")
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(kafka, "save_offsets", stop)
+            copy_topic(spark, log, kept)
+        assert copy_topic(spark, log, kept).count() == high
+    assert {r["count"] for r in copy_topic(spark, log, kept).groupBy("partition", "offset").count().collect()} == {1}
+
+
+def test_log_is_read_from_the_start_offsets_on(spark, scratch):
+    write_topic_log(messages(spark, 0, 100), scratch, segment=10)
+    reader = TopicLogReader(scratch, {"orders": {"0": 37}})
+    end = reader.latestOffset()
+    assert end == {"orders": {"0": 50, "1": 50}}
+    slices = reader.partitions(reader.initialOffset(), end)
+    assert sorted(int(s.segment.rpartition("=")[2]) for s in slices if s.partition == 0) == [30, 40]
+    assert sum(len(b) for s in slices for b in reader.read(s)) == 13 + 50
+    assert TopicLogReader(scratch + "/none", {}).latestOffset() == {}
+
+
+def test_snapshots_replace_old_batches(spark, scratch):
+    write = upsert_writer(scratch, ["k"], run=1, snapshot_every=4)
+    for n in [*range(11), 7, 10]:  # the last two are replayed
+        write(spark.createDataFrame([(n % 3, n), (100 + n, n)], "k int, v int"), n)
+    found = read_latest(spark, scratch, ["k"])
+    assert {r.k: r.v for r in found.collect()} == {0: 9, 1: 10, 2: 8} | {100 + n: n for n in range(11)}
+    batch_folder_writer(scratch, run=1)(spark.createDataFrame([(999, 0)], "k int, v int"), 2)
+    assert read_latest(spark, scratch, ["k"]).where("k = 999").isEmpty()  # batches before the snapshot aren't read
+    upsert_writer(scratch, ["k"], run=2)(spark.createDataFrame([(0, -1)], "k int, v int"), 0)
+    assert {r.k: r.v for r in read_latest(spark, scratch, ["k"]).where("k < 3").collect()} == {0: -1, 1: 10, 2: 8}
+
+
+def test_database_counters_are_merged(spark):
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+    rows = spark.createDataFrame([("a", "x", D("1.50")), ("a", "y", D("2.00"))], "metric string, key string, value decimal(28,2)")
+    jdbc.write_jdbc(rows.limit(0), url, "COUNTERS", column_types="metric VARCHAR(100), key VARCHAR(100)")
+    write = merge_writer(url, "COUNTERS", ["metric", "key"])
+    changed = rows.where("key = 'y'").selectExpr("metric", "key", "value + 5 AS value").union(rows.selectExpr("'b'", "key", "value").limit(1))
+    for batch in (rows, rows, changed, changed):
+        write(batch, 0)
+    assert {(r.metric, r.key): r.value for r in jdbc.read_jdbc(spark, url, "COUNTERS").collect()} == {
+        ("a", "x"): D("1.50"), ("a", "y"): D("7.00"), ("b", "x"): D("1.50")}
+    tables = jdbc.read_jdbc(spark, url, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    assert [r.TABLENAME for r in tables.collect()] == ["COUNTERS"]
+
+
 def test_running_total_is_right_after_a_new_checkpoint(spark, scratch):
     src, sink = scratch + "/in", scratch + "/out"
     for n, text in enumerate(["a", "a", "a a a"]):
@@ -156,8 +220,6 @@ def test_logged_preview_keeps_the_first_rows_of_each_batch(spark, scratch, capsy
 
 
 def test_upsert_table_keeps_the_latest_value_per_key(spark, scratch):
-    from loglens.streaming.sinks import batch_folder_writer
-
     write = batch_folder_writer(scratch + "/t")
     schema = "metric string, key string, value bigint"
     write(spark.createDataFrame([("category", "books", 1), ("total", "T", 1)], schema), 0)
