@@ -126,6 +126,6 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it."""
-    mixed = mix_sources(docs, spark)
-    return mixed.where("repeats > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(*docs.columns)
+    """The mixed corpus: every document as often as the mix takes it, with all its columns unchanged."""
+    whole = docs.select(F.struct("*").alias("doc"), "doc_id", "text", "source")
+    return mix_sources(whole, spark).where("repeats > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("doc.*")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.components import components
 from loglens.llm.edits import distance_within
+from loglens.llm.membership import split_by_keys
 from loglens.llm.words import NOT_SPACE, find_words, hash_words, mix, text_runs
 from loglens.session import materialize
 
@@ -189,7 +190,9 @@ def near_duplicate_links(texts: DataFrame, sketches: DataFrame, spark: SparkSess
     members = entries.join(shared.select("entry", "n"), "entry").withColumn("part", F.pmod(F.xxhash64(F.lit(2), "key"), parts).cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
     members = materialize(members.select("entry", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "part", "key", "id"), spark, "candidates")
-    wanted = members.select("key", "id").distinct().withColumnsRenamed({"key": "_key", "id": "_id"})
+    wanted = members.select("key", "id").distinct()
+    texts, _ = split_by_keys(texts, wanted, ["id", "key"])  # most texts have no candidate and needn't be shuffled
+    wanted = wanted.withColumnsRenamed({"key": "_key", "id": "_id"})
     held = (texts.join(wanted, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))).select("key", "text").dropDuplicates(["key"]))
     compared = members.join(held, "key").select("entry", "p", "q", "part", "key", "text")
     return compared.repartition("entry", "p", "q").sortWithinPartitions("entry", "p", "q", "key").mapInArrow(_compare, "a binary, b binary")
@@ -225,12 +228,18 @@ def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group, unchanged."""
+    """One document of each group, unchanged, whatever other columns it has.
+
+    Null and empty texts are one group. Of rows that are equal in id and text, one stays.
+    """
     found = materialize(near_duplicates(docs, spark), spark, "duplicates")
     is_kept = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key"))
-    times = found.groupBy("id", "key").agg(F.count("*").alias("n"), F.first(is_kept).alias("kept"))
-    gone = times.where("NOT kept OR n > 1").select(F.col("id").alias("_id"), F.col("key").alias("_key"))
-    again = times.where("kept AND n > 1").select(F.col("id").alias("_id"), F.col("key").alias("_key"))
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (text_key(docs["text"]) == F.col("_key"))
-    single = docs.join(again, same).dropDuplicates(["_id", "_key"]).drop("_id", "_key")
-    return docs.join(gone, same, "left_anti").unionByName(single)
+    times = found.groupBy("id", "key").agg(F.count("*").alias("n"), F.first(is_kept).alias("kept")).where("NOT kept OR n > 1")
+    changed = materialize(times.select("id", "key", "kept"), spark, "changed")
+    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), text_key(F.col("text")).alias("key"))
+    possible, others = split_by_keys(whole, changed, ["id", "key"])
+    changed = changed.withColumnsRenamed({"id": "_id", "key": "_key"})
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
+    single = possible.join(changed.where("kept"), same).dropDuplicates(["id", "key"])
+    stay = others.select("doc").unionByName(possible.join(changed, same, "left_anti").select("doc")).unionByName(single.select("doc"))
+    return stay.select("doc.*")
