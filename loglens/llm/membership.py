@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of the whole map (16 MB, however many keys there are) and of each of its rows.
-BITS, ROW_BITS = 2**27, 2**15
+#: Bits of the whole map (2 MB, however many keys there are) and of each of its rows.
+BITS, ROW_BITS = 2**24, 2**15
 
 
 def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

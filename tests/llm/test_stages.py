@@ -30,7 +30,7 @@ def test_one_near_copy_stays_with_all_its_columns(spark, docs, broadcast):
     try:
         found = near_duplicate_stage(spark, docs, "")
         assert kept_whole(found, docs)
-        assert sorted(r.doc_id or -1 for r in found.collect()) == [-1, *range(0, 60, 3), 100]
+        assert sorted(-1 if r.doc_id is None else r.doc_id for r in found.collect()) == [-1, *range(0, 60, 3), 100]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
@@ -39,7 +39,7 @@ def test_mix_keeps_columns_of_any_name(spark, docs):
     assert kept_whole(mix_stage(spark, docs, ""), docs)
 
 
-@pytest.mark.parametrize("bits", [2**15, 2**27])
+@pytest.mark.parametrize("bits", [2**15, 2**24])
 def test_rows_set_aside_hold_no_wanted_key(spark, monkeypatch, bits):
     monkeypatch.setattr(membership, "BITS", bits)
     rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("a"), (F.col("id") % 7).cast("string").alias("b"))
