@@ -77,3 +77,21 @@ def range_join(points: DataFrame, ranges: DataFrame, value: str = "ip_num",
     columns followed by the range's columns.
     """
     return _join_binned(points, ranges, value, start, end, "inner", bin_bits, broadcast_rows)
+
+
+def range_lookup_at(points: DataFrame, versions: DataFrame, value: str, time: str, start: str = "start_num", end: str = "end_num",
+                    valid_from: str = "valid_from", valid_to: str = "valid_to", label: str = "province", default: str = "unknown",
+                    bin_bits: int = DEFAULT_BIN_BITS, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Label every point with the range that contained it at its ``time``, or ``default``.
+
+    A version holds from ``valid_from`` on, before ``valid_to``; a null stands for no limit. Versions that hold
+    at the same time are disjoint, so each point gives one row.
+    """
+    names = {start: "_start", end: "_end", valid_from: "_from", valid_to: "_to", label: "_label"}
+    bins = _binned(versions.select(*[F.col(c).alias(n) for c, n in names.items()]), "_start", "_end", bin_bits)
+    if _bin_rows(versions, start, end, bin_bits) <= broadcast_rows:
+        bins = F.broadcast(bins)
+    keyed = points.withColumn("_pv", F.coalesce(F.col(value), F.lit(-1).cast("bigint"))).withColumn("_pbin", F.shiftright("_pv", bin_bits))
+    holds = (F.col("_from").isNull() | (F.col(time) >= F.col("_from"))) & (F.col("_to").isNull() | (F.col(time) < F.col("_to")))
+    found = keyed.join(bins, (F.col("_pbin") == F.col("_bin")) & F.col("_pv").between(F.col("_start"), F.col("_end")) & holds, "left")
+    return found.select(*points.columns, F.coalesce("_label", F.lit(default)).alias(label))

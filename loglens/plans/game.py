@@ -121,6 +121,17 @@ def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.daily_active_users_approx(_events(spark, data_dir))
 
 
+def distinct_players_by_span(spark: SparkSession, data_dir: str, from_day: str = "2024-02-01", to_day: str = "2024-02-29") -> DataFrame:
+    """Estimated distinct players of every span of days; the log is read once, to store one sketch per day."""
+    daily = materialize(kpi.daily_login_sketches(_events(spark, data_dir)), spark, "daily-players")
+    return kpi.distinct_players_by_span(daily, from_day, to_day)
+
+
+def player_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registration day, how many players log in and then upgrade within a week."""
+    return kpi.player_funnel(_events(spark, data_dir))
+
+
 # --- SQL oracles (DuckDB dialect) -------------------------------------------
 
 _TIME_RE = "([0-9]{4})年([0-9]{1,2})月([0-9]{1,2})日,[^,]*,([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
@@ -185,6 +196,13 @@ FROM (SELECT *, MIN(CASE WHEN type = '1' THEN time END) OVER player AS registere
         MAX(CASE WHEN type = '2' THEN time END) OVER player AS last_login,
         row_number() OVER (PARTITION BY username ORDER BY time DESC, line_id DESC) AS n
       FROM {_EV} WHERE time IS NOT NULL WINDOW player AS (PARTITION BY username)) WHERE n = 1"""
+PLAYER_FUNNEL_SQL = f"""WITH ev AS {_EV},
+players AS (SELECT username, MIN(time) AS r FROM ev WHERE type = '1' AND time IS NOT NULL AND username IS NOT NULL GROUP BY username),
+steps AS (SELECT *, EXISTS (SELECT 1 FROM ev l WHERE l.username = p.username AND l.type = '2' AND l.time BETWEEN r AND r + INTERVAL 7 DAY) AS l,
+  EXISTS (SELECT 1 FROM ev l JOIN ev u ON u.username = l.username WHERE l.username = p.username AND l.type = '2' AND u.type = '4'
+          AND l.time BETWEEN r AND r + INTERVAL 7 DAY AND u.time BETWEEN l.time AND r + INTERVAL 7 DAY) AS u FROM players p)
+SELECT CAST(r AS DATE) AS day, COUNT(*) AS registered, COUNT(*) FILTER (WHERE l) AS logged_in, COUNT(*) FILTER (WHERE u) AS upgraded
+FROM steps GROUP BY 1"""
 AVERAGE_MAX_LEVEL_SQL = f"""SELECT AVG(m) AS avg_max_level FROM (
   SELECT username, MAX(level) AS m FROM {_EV} WHERE type IN ('1', '4')
   AND time >= TIMESTAMP '2024-02-01 00:00:00' AND time < TIMESTAMP '2024-02-04 00:00:00' GROUP BY username)"""

@@ -113,6 +113,17 @@ def stream_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
         "minute", "revenue", "orders")
 
 
+def closed_hourly_revenue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Revenue per hour of order time, closed ten minutes after the hour, and that of later orders.
+
+    ``folder`` keeps results, late orders and progress from one call to the next.
+    """
+    folder = folder or fresh_dir(spark, "hourly-revenue")
+    query = sq.start_closed_hourly_revenue(_orders(spark, data_dir), f"{folder}/hours", f"{folder}/late", f"{folder}/checkpoint", available_now=True)
+    sq.drain(query, available_now=True)
+    return sq.read_hourly_revenue(spark, f"{folder}/hours", f"{folder}/late")
+
+
 def order_revenue_counters(spark: SparkSession, data_dir: str, url: str, table: str, properties: dict[str, str] | None = None,
                            checkpoint: str | None = None) -> DataFrame:
     """Revenue counters kept in a database ``table`` with one row per metric and key, read back from there.
@@ -170,4 +181,8 @@ STREAM_REVENUE_BY_CATEGORY_SQL = _orders_sql.REVENUE_BY_CATEGORY_SQL
 STREAM_REVENUE_BY_PROVINCE_SQL = _orders_sql.REVENUE_BY_PROVINCE_SQL
 STREAM_ORDER_METRICS_SQL = _orders_sql.ORDER_METRICS_SQL
 STREAM_REVENUE_PER_MINUTE_SQL = _orders_sql.REVENUE_PER_MINUTE_SQL
+CLOSED_HOURLY_REVENUE_SQL = f"""SELECT hour, COALESCE(SUM(price) FILTER (WHERE NOT late), 0) AS revenue, COUNT(*) FILTER (WHERE NOT late) AS orders,
+  COALESCE(SUM(price) FILTER (WHERE late), 0) AS late_revenue, COUNT(*) FILTER (WHERE late) AS late_orders
+FROM (SELECT price, date_trunc('hour', epoch_ms(order_ms)) AS hour,
+  COALESCE("timestamp" > date_trunc('hour', epoch_ms(order_ms)) + INTERVAL 70 MINUTE, FALSE) AS late FROM ({_orders_sql.ORDERS_WITH_TIME_SQL})) GROUP BY hour"""
 STREAM_RESUMABLE_COPY_SQL = 'SELECT key, value, topic, "partition", "offset" FROM order_messages'

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from loglens.functions import truncate_wall_clock
 from loglens.operators import location
 from loglens.operators import orders as order_ops
 from loglens.operators.text import words
-from loglens.streaming.sinks import BatchWriter, batch_folder_writer, run_of, upsert_writer
+from loglens.streaming.sinks import BatchWriter, batch_folder_writer, read_batches, run_of, upsert_writer
 
 DEFAULT_TRIGGER = "5 seconds"
 
@@ -117,6 +119,42 @@ def revenue_per_minute_stream(orders: DataFrame, time_col: str = "timestamp") ->
     return order_ops.revenue_per_minute(orders, time_col)
 
 
+def start_closed_hourly_revenue(orders: DataFrame, sink: str, late_sink: str, checkpoint: str, delay_minutes: int = 10,
+                                available_now: bool = False) -> StreamingQuery:
+    """Revenue per hour of order time, closed ``delay_minutes`` after the hour; later orders are kept in ``late_sink``.
+
+    Whether an order is late follows from its own times alone, so the order in which messages are read, batches and
+    restarts change nothing, and no state has to be kept. Each batch adds its own sums per
+    hour; :func:`read_hourly_revenue` adds them up.
+    """
+    run = run_of(orders.sparkSession, checkpoint)
+    keep, keep_late = batch_folder_writer(sink, run=run), batch_folder_writer(late_sink, run=run)
+    ends = F.timestamp_add("MINUTE", F.lit(60 + delay_minutes), F.col("hour"))
+    hour = truncate_wall_clock(order_ops.order_time(), "hour")
+    arrived = F.col("timestamp").cast("timestamp_ntz")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.withColumns({"timestamp": arrived}).withColumn("hour", hour).withColumn("late", F.coalesce(F.col("timestamp") > ends, F.lit(False)))
+        timed.persist()
+        keep_late(timed.where("late").drop("late"), batch_id)
+        keep(timed.where("NOT late").groupBy("hour").agg(order_ops.revenue_sum().alias("revenue"), F.count("*").alias("orders")), batch_id)
+        timed.unpersist()
+
+    return start_foreach_batch(orders, write, checkpoint, available_now=available_now)
+
+
+def read_hourly_revenue(spark: SparkSession, sink: str, late_sink: str) -> DataFrame:
+    """``(hour, revenue, orders, late_revenue, late_orders)`` from both sinks."""
+    money, none = "decimal(28,2)", F.lit(0)
+    closed = read_batches(spark, sink, StructType.fromDDL(f"hour timestamp_ntz, revenue {money}, orders bigint")).select(
+        "hour", "revenue", "orders", none.cast(money).alias("late_revenue"), none.cast("bigint").alias("late_orders"))
+    late_schema = StructType.fromDDL("price decimal(18,2), hour timestamp_ntz")
+    late = read_batches(spark, late_sink, late_schema).groupBy("hour").agg(
+        none.cast(money).alias("revenue"), none.cast("bigint").alias("orders"), order_ops.revenue_sum().alias("late_revenue"), F.count("*").alias("late_orders"))
+    sums = [F.sum(c).cast(t).alias(c) for c, t in (("revenue", money), ("orders", "bigint"), ("late_revenue", money), ("late_orders", "bigint"))]
+    return closed.unionByName(late).groupBy("hour").agg(*sums)
+
+
 def hits_by_region_stream(parsed_log: DataFrame, rules: DataFrame, default: str = "unknown") -> DataFrame:
     """Running requests per province over an access-log stream; rules are static."""
     labelled = location.label_by_region(parsed_log, rules, default)

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from loglens.operators import events, kpi
 from loglens.operators.parsing import parse_game_log
@@ -136,3 +137,22 @@ def test_session_lengths(spark):
         "username", "type", "TIMESTAMP_NTZ'2024-02-01 10:00:00' + make_dt_interval(0, 0, m) AS time")
     found = sorted(((r.username, r.login_time.hour, r.seconds, r.open_sessions) for r in kpi.session_lengths(frame).collect()), key=str)
     assert found == [("ann", 10, 1800, 1), ("ann", 11, None, 1), ("ann", 12, 300, 1), ("ann", 13, 1200, 1), ("bo", 10, None, 1)]
+
+
+def test_funnel_steps_come_in_order(spark):
+    day = "2024-02-01 "
+    steps = [("a", "1", day + "08:00:00"), ("a", "2", day + "08:00:00"), ("a", "4", day + "08:00:00"),  # equal times are in order
+             ("b", "1", day + "08:00:00"), ("b", "4", day + "09:00:00"), ("b", "2", day + "10:00:00"),
+             ("c", "1", day + "08:00:00"), ("c", "1", "2024-02-05 08:00:00"), ("c", "2", "2024-02-08 08:00:01"),
+             ("d", "2", day + "08:00:00"), ("e", "1", "2024-02-02 08:00:00"), ("e", "2", "2024-02-09 08:00:00"), ("e", "4", "2024-02-09 08:00:00")]
+    events = spark.createDataFrame(steps + steps[:6], "username string, type string, time string").withColumn("time", F.to_timestamp_ntz("time"))
+    assert {str(r.day): tuple(r)[1:] for r in kpi.player_funnel(events).collect()} == {"2024-02-01": (3, 2, 1), "2024-02-02": (1, 1, 1)}
+
+
+def test_players_of_a_span_are_counted_once(spark):
+    events = spark.range(3000).selectExpr("'2' AS type", "CAST(id % 1000 AS STRING) AS username",
+                                          "TIMESTAMP_NTZ'2024-02-01' + make_dt_interval(CAST(id DIV 1000 AS INT) * 2) AS time")
+    found = kpi.distinct_players_by_span(kpi.daily_login_sketches(events), "2024-02-01", "2024-02-05").collect()
+    counts = {(r.first_day.day, r.last_day.day): r.players_approx for r in found}
+    assert len(counts) == 15 and counts[2, 2] == counts[4, 4] == 0
+    assert all(abs(n - 1000) <= 50 for (first, last), n in counts.items() if first % 2 or last > first)

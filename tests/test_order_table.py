@@ -2,7 +2,7 @@ import datetime as dt
 
 from loglens.operators import orders
 from loglens.operators.parsing import parse_orders
-from loglens.plans.jobs import load_orders
+from loglens.plans.jobs import load_orders, read_orders
 
 #: Made-up messages: key, value, partition, offset and second of arrival after midnight of 1 February 2024.
 MIDNIGHT_MS = 1706745600000
@@ -23,6 +23,7 @@ def test_order_table_holds_each_order_once(spark, scratch):
         found = {r.offset: (r.day, r.province, None if r.price is None else float(r.price)) for r in table.collect()}
         assert found == {0: (dt.date(2024, 2, 1), "North", 10.5), 1: (dt.date(2024, 1, 31), "unknown", None), 3: (None, "North", 1.0)}
         assert table.count() == 3
+        assert read_orders(spark, scratch + "/orders").count() == 3
     assert {r.value for r in spark.read.parquet(scratch + "/bad").collect()} == {"too short"}
 
 

@@ -69,3 +69,17 @@ def test_plans_use_hash_joins(spark):
     plan = shuffled._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
     assert [x.province for x in shuffled.orderBy("line_id").collect()] == ["North", "North", "unknown", "South"]
+
+
+def test_lookup_uses_the_version_in_force(spark):
+    from loglens.operators.ranges import range_lookup_at
+
+    versions = spark.createDataFrame([(10, 20, None, "2024-02-11", "Old"), (10, 20, "2024-02-11", None, "New"), (30, 200_000, "2024-02-01", "2024-02-02", "Day")],
+                                     "start_num bigint, end_num bigint, valid_from string, valid_to string, province string")
+    versions = versions.withColumns({c: F.to_timestamp_ntz(c) for c in ("valid_from", "valid_to")})
+    points = [(15, "2024-02-10 23:59:59", "Old"), (15, "2024-02-11 00:00:00", "New"), (200_000, "2024-02-01 00:00:00", "Day"), (30, "2024-02-02 00:00:00", "unknown"),
+              (25, "2024-02-01 00:00:00", "unknown"), (None, "2024-02-01 00:00:00", "unknown")]
+    table = spark.createDataFrame(points, "ip_num bigint, time string, wanted string").withColumn("time", F.to_timestamp_ntz("time"))
+    for rows in (0, 10**6):  # shuffled, then broadcast
+        found = range_lookup_at(table, versions, "ip_num", "time", broadcast_rows=rows).collect()
+        assert len(found) == len(points) and all(r.province == r.wanted for r in found)

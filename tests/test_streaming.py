@@ -1,3 +1,4 @@
+import datetime as dt
 import decimal
 import os
 import uuid
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import orders as order_ops
 from loglens.operators.parsing import parse_orders
-from loglens.plans.streams import copy_topic
+from loglens.plans.streams import closed_hourly_revenue, copy_topic
 from loglens.sources import jdbc, kafka
 from loglens.sources.topic_log import TopicLogReader, write_topic_log
 from loglens.streaming import queries as sq
@@ -229,3 +230,16 @@ def test_upsert_table_keeps_the_latest_value_per_key(spark, scratch):
     got = {(r.metric, r.key): r.value for r in read_latest(spark, scratch + "/t", ["metric", "key"]).collect()}
     assert got == {("category", "books"): 5, ("total", "T"): 1}
     assert sorted(os.listdir(scratch + "/t/run=0")) == ["batch_id=0", "batch_id=2"]
+
+
+def test_late_orders_are_kept_apart_across_a_restart(spark, scratch):
+    def at(clock):
+        return int((dt.datetime.fromisoformat(f"2024-02-01T{clock}+00:00")).timestamp() * 1000)
+
+    rows = [("09:59:00", "10:10:00", "1.00"), ("09:59:00", "10:10:01", "2.00"), ("09:00:00", "09:00:05", "4.00"), ("11:00:00", "11:00:01", "N/A")]
+    for n, part in enumerate((rows[:2], rows[2:])):
+        batch = spark.createDataFrame([(f"{at(o)} 1.0.1.0 books x {p}", "orders", 0, 10 * n + i, f"2024-02-01 {b}") for i, (o, b, p) in enumerate(part)],
+                                      "value string, topic string, partition int, offset bigint, t string")
+        batch.select("value", "topic", "partition", "offset", F.to_timestamp_ntz("t").alias("timestamp")).write.mode("append").parquet(f"{scratch}/order_messages.parquet")
+        found = closed_hourly_revenue(spark, scratch, scratch + "/kept")
+    assert {r.hour.hour: tuple(r)[1:] for r in found.collect()} == {9: (D("5.00"), 2, D("2.00"), 1), 11: (D("0.00"), 1, D("0.00"), 0)}
