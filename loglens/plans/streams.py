@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loglens.operators.parsing import parse_access_log, parse_ip_rules, parse_orders
+from loglens.operators import location
+from loglens.operators import orders as order_ops
+from loglens.operators.parsing import parse_access_log, parse_game_log, parse_ip_rules, parse_orders
+from loglens.plans import game as _game_sql
 from loglens.plans import ip_location as _ip_sql
 from loglens.plans import orders as _orders_sql
 from loglens.plans import text as _text_sql
@@ -124,6 +127,38 @@ def closed_hourly_revenue(spark: SparkSession, data_dir: str, folder: str | None
     return sq.read_hourly_revenue(spark, f"{folder}/hours", f"{folder}/late")
 
 
+def missing_logout_alerts(spark: SparkSession, data_dir: str, folder: str | None = None, limit_hours: int = 12) -> DataFrame:
+    """One alert for each login still open after ``limit_hours``.
+
+    ``folder`` keeps state and alerts from one call to the next, which goes on where the last one stopped.
+    """
+    folder = folder or fresh_dir(spark, "logout-alerts")
+    events = parse_game_log(table_stream(spark, data_dir, "game_log"))
+    query = sq.start_logout_watch(events, f"{folder}/players", f"{folder}/checkpoint", limit_hours, available_now=True)
+    sq.drain(query, available_now=True)
+    return sq.read_logout_alerts(spark, f"{folder}/players", limit_hours)
+
+
+def order_visits(requests: DataFrame, orders: DataFrame, folder: str | None = None, gap_seconds: int = 1800) -> DataFrame:
+    """Each order of a stream with the start of the web visit it came from, found in a stream of ``(ip_num, time)`` requests.
+
+    Both streams are read to their present end. A later request can still join two visits, so requests are kept
+    as running counts per address and stretch of time, and orders as they are; the two are joined when read.
+    ``folder`` keeps both, and their progress, from one call to the next.
+    """
+    spark = orders.sparkSession
+    folder = folder or fresh_dir(spark, "order-visits")
+    stretches, keys = location.request_stretches(requests, gap_seconds), ["ip_num", "stretch"]
+    counting = sq.start_running_aggregate(stretches, f"{folder}/requests", f"{folder}/requests-checkpoint", "update", available_now=True, keys=keys)
+    timed = orders.select("topic", "partition", "offset", "ip_num", order_ops.order_time().alias("order_time"), "price")
+    keep = batch_folder_writer(f"{folder}/orders", run=run_of(spark, f"{folder}/orders-checkpoint"))
+    copying = sq.start_foreach_batch(timed, keep, f"{folder}/orders-checkpoint", available_now=True)
+    for query in (counting, copying):
+        sq.drain(query, available_now=True)
+    found = read_batches(spark, f"{folder}/orders", timed.schema).select(*timed.columns)
+    return location.with_visit_start(found, read_latest(spark, f"{folder}/requests", keys, stretches.schema), gap_seconds)
+
+
 def order_revenue_counters(spark: SparkSession, data_dir: str, url: str, table: str, properties: dict[str, str] | None = None,
                            checkpoint: str | None = None) -> DataFrame:
     """Revenue counters kept in a database ``table`` with one row per metric and key, read back from there.
@@ -185,4 +220,7 @@ CLOSED_HOURLY_REVENUE_SQL = f"""SELECT hour, COALESCE(SUM(price) FILTER (WHERE N
   COALESCE(SUM(price) FILTER (WHERE late), 0) AS late_revenue, COUNT(*) FILTER (WHERE late) AS late_orders
 FROM (SELECT price, date_trunc('hour', epoch_ms(order_ms)) AS hour,
   COALESCE("timestamp" > date_trunc('hour', epoch_ms(order_ms)) + INTERVAL 70 MINUTE, FALSE) AS late FROM ({_orders_sql.ORDERS_WITH_TIME_SQL})) GROUP BY hour"""
+MISSING_LOGOUT_ALERTS_SQL = f"""SELECT username, login_time, login_time + INTERVAL 12 HOUR AS alert_time FROM ({_game_sql.SESSION_LENGTHS_SQL})
+WHERE (logout_time IS NULL OR logout_time > login_time + INTERVAL 12 HOUR)
+  AND login_time + INTERVAL 12 HOUR <= (SELECT MAX(time) FROM ({_game_sql.PARSE_GAME_LOG_SQL}))"""
 STREAM_RESUMABLE_COPY_SQL = 'SELECT key, value, topic, "partition", "offset" FROM order_messages'

@@ -16,10 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loglens.functions import truncate_wall_clock
-from loglens.operators import location
+from loglens.operators import kpi, location
 from loglens.operators import orders as order_ops
 from loglens.operators.text import words
-from loglens.streaming.sinks import BatchWriter, batch_folder_writer, read_batches, run_of, upsert_writer
+from loglens.streaming.sinks import BatchWriter, batch_folder_writer, read_batches, read_latest, run_of, upsert_writer
 
 DEFAULT_TRIGGER = "5 seconds"
 
@@ -155,6 +155,30 @@ def read_hourly_revenue(spark: SparkSession, sink: str, late_sink: str) -> DataF
     return closed.unionByName(late).groupBy("hour").agg(*sums)
 
 
+def start_logout_watch(events: DataFrame, sink: str, checkpoint: str, limit_hours: int = 12, available_now: bool = False) -> StreamingQuery:
+    """Watch for logins that no logout ends within ``limit_hours``; :func:`read_logout_alerts` gives the alerts.
+
+    State and sink hold one row per player and stretch of time, so neither grows with a player's whole history. No
+    line is ever too late: it updates its own stretch, and a logout that comes late takes its alert back.
+    """
+    keep = upsert_writer(sink, ["username", "start"], run_of(events.sparkSession, checkpoint))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keep(kpi.logins_left_open(batch, limit_hours), batch_id)
+
+    return start_foreach_batch(kpi.login_stretches(events, limit_hours), write, checkpoint, "update", available_now=available_now)
+
+
+def read_logout_alerts(spark: SparkSession, sink: str, limit_hours: int = 12) -> DataFrame:
+    """``(username, login_time, alert_time)`` for each login still open after the limit, once the log has come that far."""
+    schema = StructType.fromDDL("username string, start timestamp_ntz, latest timestamp_ntz, logins array<timestamp_ntz>")
+    players = read_latest(spark, sink, ["username", "start"], schema)
+    now = players.agg(F.max("latest")).first()[0]
+    alerts = players.select("username", F.explode("logins").alias("login_time")).withColumn(
+        "alert_time", F.timestamp_add("HOUR", F.lit(limit_hours), F.col("login_time")))
+    return alerts.where(F.col("alert_time") <= F.lit(now).cast("timestamp_ntz"))
+
+
 def hits_by_region_stream(parsed_log: DataFrame, rules: DataFrame, default: str = "unknown") -> DataFrame:
     """Running requests per province over an access-log stream; rules are static."""
     labelled = location.label_by_region(parsed_log, rules, default)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import orders as order_ops
 from loglens.operators.parsing import parse_orders
-from loglens.plans.streams import closed_hourly_revenue, copy_topic
+from loglens.plans.streams import closed_hourly_revenue, copy_topic, missing_logout_alerts, order_visits
 from loglens.sources import jdbc, kafka
 from loglens.sources.topic_log import TopicLogReader, write_topic_log
 from loglens.streaming import queries as sq
@@ -243,3 +243,39 @@ def test_late_orders_are_kept_apart_across_a_restart(spark, scratch):
         batch.select("value", "topic", "partition", "offset", F.to_timestamp_ntz("t").alias("timestamp")).write.mode("append").parquet(f"{scratch}/order_messages.parquet")
         found = closed_hourly_revenue(spark, scratch, scratch + "/kept")
     assert {r.hour.hour: tuple(r)[1:] for r in found.collect()} == {9: (D("5.00"), 2, D("2.00"), 1), 11: (D("0.00"), 1, D("0.00"), 0)}
+
+
+def test_alerts_on_missing_logouts_hold_across_restarts_and_late_lines(spark, scratch):
+    def add(first, *events):
+        # Game log lines made up for this test.
+        lines = [(first + i, f"{kind}|2024年2月{day}日,星期四,{clock}|1.1.1.1|{name}|x|M|1|0|0") for i, (name, kind, day, clock) in enumerate(events)]
+        spark.createDataFrame(lines, "line_id bigint, value string").write.mode("append").parquet(f"{scratch}/game_log.parquet")
+        found = missing_logout_alerts(spark, scratch, scratch + "/kept").collect()
+        assert all(r.alert_time - r.login_time == dt.timedelta(hours=12) for r in found)
+        return sorted((r.username, r.login_time.hour) for r in found)
+
+    assert add(0, ("on time", 2, 1, "08:00:00"), ("on time", 3, 1, "20:00:00"), ("late", 2, 1, "08:00:00"), ("twice", 2, 1, "07:00:00"),
+               ("twice", 2, 1, "07:30:00"), ("twice", 3, 1, "07:30:00"), ("new", 2, 1, "19:00:00")) == [("late", 8)] + [("twice", 7)]
+    assert add(10, ("late", 3, 1, "20:00:01"), ("new", 1, 2, "07:00:00"), ("new", 1, 2, "07:00:00")) == [("late", 8), ("new", 19), ("twice", 7)]
+    # A line that comes last, but was written in time, takes its alert back.
+    assert add(20, ("new", 3, 1, "23:00:00")) == [("late", 8), ("twice", 7)]
+
+
+def test_orders_find_their_visit_across_restarts(spark, scratch):
+    def at(clock):
+        return dt.datetime.fromisoformat(f"2024-02-01T{clock}")
+
+    def add(requests, orders):
+        spark.createDataFrame([(ip, at(t)) for ip, t in requests], "ip_num bigint, time timestamp_ntz").write.mode("append").parquet(scratch + "/requests")
+        rows = [("t", 0, n, ip, t and int(at(t).replace(tzinfo=dt.UTC).timestamp() * 1000), None) for n, ip, t in orders]
+        schema = "topic string, partition int, offset bigint, ip_num bigint, order_ms bigint, price decimal(18,2)"
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(scratch + "/orders")
+        streams = folder_stream(spark, scratch + "/requests", "ip_num bigint, time timestamp_ntz"), folder_stream(spark, scratch + "/orders", schema)
+        found = order_visits(*streams, scratch + "/kept").collect()
+        return {r.offset: r.visit_start and r.visit_start.strftime("%H:%M") for r in found}
+
+    first = add([(1, "10:00:00"), (1, "10:30:00"), (1, "11:30:00")],
+                [(0, 1, "09:59:59"), (1, 1, "10:00:00"), (2, 1, "11:00:00"), (3, 1, "11:00:01"), (4, 2, "10:00:00"), (5, None, "10:00:00"), (6, 1, None)])
+    assert first == {0: None, 1: "10:00", 2: "10:00", 3: None, 4: None, 5: None, 6: None}
+    # A request that comes late joins the two visits.
+    assert add([(1, "11:00:00")], [(7, 1, "12:00:00")]) == {**first, 3: "10:00", 7: "10:00"}
