@@ -4,7 +4,8 @@ A paragraph is described by its single words and pairs of words. Logistic
 regression over these tells licence families from each other and from ordinary
 text; probabilities are calibrated on paragraphs that it wasn't fitted on, and a
 paragraph without a likely family is unknown. A prediction is confirmed if
-the paragraph holds most of the word pairs of one of the family's notices.
+the paragraph holds most of the word pairs of one of the family's notices, and
+the words that set the family apart from its relatives.
 
 The model is small and fitted on the driver; texts are judged by Spark functions alone.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 import random
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,15 @@ from pyspark.sql import functions as F
 
 from loglens.llm.samples import sample_texts
 
+#: What follows "CC BY" and "Attribution" in the names of the Creative Commons families.
+COMMONS = {"CC-BY": ("", ""), "CC-BY-SA": ("-SA", "-ShareAlike"), "CC-BY-NC": ("-NC", "-NonCommercial"), "CC-BY-ND": ("-ND", "-NoDerivatives"),
+           "CC-BY-NC-SA": ("-NC-SA", "-NonCommercial-ShareAlike"), "CC-BY-NC-ND": ("-NC-ND", "-NonCommercial-NoDerivatives")}
+#: Identifiers of each family in SPDX lines.
+IDENTIFIERS = {
+    "Apache-2.0": ("Apache-2.0",), "MIT": ("MIT",), "ISC": ("ISC",), "BSD": ("BSD-2-Clause", "BSD-3-Clause"), "MPL": ("MPL-2.0",), "EPL": ("EPL-1.0", "EPL-2.0"), "CC0": ("CC0-1.0",),
+    "GPL": ("GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later"), "AGPL": ("AGPL-3.0-only", "AGPL-3.0-or-later"),
+    "LGPL": ("LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later"), **{f: (f"{f}-4.0",) for f in COMMONS},
+}
 #: Notices of each licence family, as projects write them.
 NOTICES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
@@ -28,18 +39,32 @@ NOTICES = {
                    "This project is released under the Apache 2.0 license."),
     "MIT": ("Released under the MIT License.", "This project is licensed under the terms of the MIT license.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    "ISC": ("Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     "GPL": ("This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
             "Distributed under the GPL, version 2 or later."),
-    "LGPL": ("This library is licensed under the GNU Lesser General Public License, version 2.1.", "Distributed under the terms of the LGPL."),
+    "AGPL": ("This work is licensed under the GNU Affero General Public License, version 3.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+             "Distributed under the AGPL, version 3 or later."),
+    "LGPL": ("This library is licensed under the GNU Lesser General Public License, version 2.1.", "Distributed under the terms of the LGPL.",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
     "BSD": ("Released under the BSD 3-Clause License.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
             "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License 2.0."),
-    "CC-BY-NC": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    "CC-BY-SA": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "CC-BY": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    "EPL": ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.", "Licensed under the Eclipse Public License 2.0."),
     "CC0": ("Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and related rights to this work and dedicated it to the public domain."),
+    **{family: (f"Licensed under CC BY{short} 4.0.", f"This work is licensed under a Creative Commons Attribution{long} 4.0 International License.") for family, (short, long) in COMMONS.items()},
+}
+NOTICES = {family: (*notices, *(f"SPDX-License-Identifier: {i}" for i in IDENTIFIERS[family])) for family, notices in NOTICES.items()}
+#: The words that set a family apart from its relatives, in lower case and with single spaces between words.
+NAMES = {
+    "Apache-2.0": r"apache (software )?(licen[sc]e )?(version )?2|apache-2", "MIT": r"\bmit\b|hereby granted free of charge to any person obtaining a copy",
+    "ISC": r"\bisc\b|permission to use copy modify and or distribute this software", "GPL": r"gnu general public|\bgpl", "AGPL": r"affero|\bagpl",
+    "LGPL": r"(lesser|library) general public|\blgpl", "BSD": r"\bbsd|redistribution and use in source and binary forms", "MPL": r"mozilla public|\bmpl",
+    "EPL": r"eclipse public|\bepl", "CC0": r"\bcc0|waived all copyright",
+    **{family: rf"(creative commons attribution{long}|cc[ -]by{short})(?!-[a-z])".lower() for family, (short, long) in COMMONS.items()},
 }
 #: Sentences with the same words that grant no licence.
 OTHERS = (
@@ -49,7 +74,7 @@ OTHERS = (
 )
 UNKNOWN = "unknown"
 #: A paragraph is looked at only if it holds one of these, in any case; all notices do.
-CUES = ("licens", "licenc", "redistribut", "permission", "public domain", "gpl", "cc0")
+CUES = ("licens", "licenc", "redistribut", "permission", "public domain", "gpl", "cc0", "creative commons")
 #: Least calibrated probability of a family, and least share of a notice's word pairs that confirms it.
 LEAST_PROBABILITY, CONFIRMED = 0.5, 0.8
 #: Documents that ordinary paragraphs are taken from, at most.
@@ -75,18 +100,27 @@ def _grams(text: str) -> set[str]:
 
 
 def _samples(ordinary: list[str], seed: int) -> list[tuple[set[str], str]]:
-    """Notices with words lost and ordinary text around them, and paragraphs that hold no notice."""
+    """Notices with words lost and ordinary text around them, and paragraphs that hold no notice of a known family.
+
+    Among these are notices of licences with other names: known ones whose name gave way to ordinary words.
+    """
     draw = random.Random(seed)
     filler = [w for p in ordinary for w in p.split()][:50_000] or ["text"]
+
+    def some(sizes: tuple[int, ...]) -> str:
+        return " ".join(draw.choices(filler, k=draw.choice(sizes)))
+
     out = []
     for family, notices in NOTICES.items():
+        name = re.compile(NAMES[family] + r"\S*")
         for notice in notices:
-            for _ in range(20):
-                words = [w for w in notice.split() if draw.random() > 0.05]
-                around = [" ".join(draw.choices(filler, k=draw.choice((0, 0, 5, 40)))) for _ in range(2)]
-                out.append((_grams(f"{around[0]} {' '.join(words)} {around[1]}"), family))
+            for n in range(28):
+                words = " ".join(w for w in _PYTHON_TOKEN.findall(notice.lower()) if draw.random() > 0.05)
+                if n >= 20:
+                    words = name.sub(lambda _: some((1, 2, 3)), words)
+                out.append((_grams(f"{some((0, 0, 5, 40))} {words} {some((0, 0, 5, 40))}"), family if name.search(words) else UNKNOWN))
     for text in [*OTHERS * 12, *ordinary[:1500]]:
-        out.append((_grams(f"{text} {' '.join(draw.choices(filler, k=draw.choice((0, 5, 40))))}"), UNKNOWN))
+        out.append((_grams(f"{text} {some((0, 5, 40))}"), UNKNOWN))
     return out
 
 
@@ -162,7 +196,8 @@ def find_licence(text: Column, model: LicenceModel) -> Column:
         words = F.regexp_extract_all(F.lower(p["text"]), F.lit(_TOKEN), F.lit(0))
         grams = F.array_distinct(F.concat(words, _pairs(words)))
         score = F.aggregate(F.array_intersect(grams, F.map_keys(weights)), zero, lambda a, g: F.zip_with(a, F.element_at(weights, g), lambda x, y: x + y))
-        return F.struct(p["first"].alias("paragraph"), p["lines"].alias("lines"), _pairs(words).alias("pairs"), F.transform(score, lambda v: v * model.scale).alias("score"))
+        return F.struct(p["first"].alias("paragraph"), p["lines"].alias("lines"), _pairs(words).alias("pairs"), F.array_join(words, " ").alias("words"),
+                        F.transform(score, lambda v: v * model.scale).alias("score"))
 
     def likely(p: Column) -> Column:
         top = F.array_max(p["score"])
@@ -170,13 +205,16 @@ def find_licence(text: Column, model: LicenceModel) -> Column:
         known = F.slice(p["score"], 1, len(model.families) - 1)
         best = F.array_position(known, F.array_max(known)).cast("int")
         return F.struct((F.exp(F.array_max(known) - top) / total).alias("probability"), F.element_at(F.array(*[F.lit(f) for f in model.families]), best).alias("family"),
-                        p["paragraph"].alias("paragraph"), p["lines"].alias("lines"), p["pairs"].alias("pairs"))
+                        p["paragraph"].alias("paragraph"), p["lines"].alias("lines"), p["pairs"].alias("pairs"), p["words"].alias("words"))
+
+    def named(b: Column) -> Column:
+        return reduce(lambda rest, name: F.when(b["family"] == name[0], b["words"].rlike(name[1])).otherwise(rest), NAMES.items(), F.lit(False))
 
     def verdict(b: Column) -> Column:
         is_known = b["probability"] >= LEAST_PROBABILITY
         same = F.exists(notices, lambda n: (n["family"] == b["family"]) & (F.size(F.array_intersect(n["pairs"], b["pairs"])) >= CONFIRMED * F.size(F.array_distinct(n["pairs"]))))
         return F.struct(F.when(is_known, b["family"]).otherwise(UNKNOWN).alias("family"), b["probability"].alias("probability"),
-                        (is_known & same).alias("confirmed"), b["paragraph"].alias("paragraph"), b["lines"].alias("lines"))
+                        (is_known & same & named(b)).alias("confirmed"), b["paragraph"].alias("paragraph"), b["lines"].alias("lines"))
 
     def likeliest(of: Column) -> Column:
         return F.array_max(F.transform(of, lambda n: F.struct(n["confirmed"].alias("sure"), n["probability"].alias("p"), (-n["paragraph"]).alias("back"), n.alias("notice"))))["notice"]
