@@ -12,7 +12,7 @@ from loglens.operators import events as ev
 from loglens.operators import kpi
 from loglens.operators.parsing import parse_game_log, parse_game_log_with_rejects
 from loglens.plans import ip_location as _ip_sql
-from loglens.plans.jobs import load_game_log
+from loglens.plans.jobs import load_game_log, publish_report
 from loglens.session import fresh_dir, materialize
 from loglens.sources.files import read_table
 
@@ -100,6 +100,12 @@ def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.session_lengths(_events(spark, data_dir))
 
 
+def game_daily_report(spark: SparkSession, data_dir: str, table_path: str | None = None, first_day: str = "2024-02-01",
+                      last_day: str = "2024-02-29") -> DataFrame:
+    """New and active players, time played and retention for every day, written as a table and read back."""
+    return publish_report(kpi.daily_game_report(_events(spark, data_dir), first_day, last_day), table_path or fresh_dir(spark, "game-report"))
+
+
 def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's latest state, with the dates of registration and last login."""
     return kpi.player_profiles(_events(spark, data_dir))
@@ -191,6 +197,17 @@ sessions AS (SELECT l.username, l.login_time, MIN(o.time) AS logout_time FROM lo
                AND (l.next_login IS NULL OR o.time <= l.next_login) GROUP BY l.username, l.login_time)
 SELECT username, login_time, logout_time, date_diff('second', login_time, logout_time) AS seconds,
   COUNT(*) FILTER (WHERE logout_time IS NULL) OVER (PARTITION BY username) AS open_sessions FROM sessions"""
+GAME_DAILY_REPORT_SQL = f"""WITH ev AS {_EV},
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-02-01', DATE '2024-03-01', INTERVAL 1 DAY) t(d)),
+registered AS (SELECT username, CAST(time AS DATE) AS day FROM ev WHERE type = '1' AND time IS NOT NULL),
+logins AS (SELECT DISTINCT username, CAST(time AS DATE) AS day FROM ev WHERE type = '2' AND time IS NOT NULL),
+returned AS (SELECT r.day, l.day - r.day AS after, COUNT(*) AS n FROM registered r JOIN logins l ON l.username = r.username GROUP BY ALL)
+SELECT day, (SELECT COUNT(*) FROM registered r WHERE r.day = d.day) AS new_users, (SELECT COUNT(*) FROM logins l WHERE l.day = d.day) AS active_users,
+  CAST(COALESCE((SELECT SUM(seconds) FROM ({SESSION_LENGTHS_SQL}) s WHERE CAST(login_time AS DATE) = d.day), 0) AS BIGINT) AS play_seconds,
+  CASE WHEN day <= DATE '2024-02-28' THEN COALESCE((SELECT SUM(n) FROM returned r WHERE r.day = d.day AND after = 1), 0) END AS retained_1,
+  CASE WHEN day <= DATE '2024-02-26' THEN COALESCE((SELECT SUM(n) FROM returned r WHERE r.day = d.day AND after = 3), 0) END AS retained_3,
+  CASE WHEN day <= DATE '2024-02-22' THEN COALESCE((SELECT SUM(n) FROM returned r WHERE r.day = d.day AND after = 7), 0) END AS retained_7
+FROM days d"""
 PLAYER_PROFILES_SQL = f"""SELECT username, registered_at, last_login, time AS last_seen, job, gender, level, money, gold
 FROM (SELECT *, MIN(CASE WHEN type = '1' THEN time END) OVER player AS registered_at,
         MAX(CASE WHEN type = '2' THEN time END) OVER player AS last_login,

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.operators import location
 from loglens.operators.parsing import (parse_access_log, parse_access_log_times, parse_ip_rules,
@@ -82,6 +83,11 @@ def web_visits(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> D
     return location.visits(timed, _rules(spark, data_dir), gap_seconds)
 
 
+def unlocated_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address ranges that the rules miss and that requests come from, most requests first."""
+    return location.unlocated_ranges(_log(spark, data_dir), _rules(spark, data_dir)).orderBy(F.desc("requests"), "gap_start")
+
+
 def distinct_ips_by_province_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct client addresses per province."""
     return location.distinct_ips_by_region_approx(_log(spark, data_dir), _rules(spark, data_dir))
@@ -154,6 +160,11 @@ visits AS (SELECT ip_num, MIN(t) AS visit_start, MAX(t) AS visit_end, COUNT(*) A
 SELECT v.*, COALESCE(r.province, 'unknown') AS province
 FROM visits v LEFT JOIN rules r ON v.ip_num BETWEEN r.start_num AND r.end_num"""
 
+UNLOCATED_RANGES_SQL = f"""WITH rules AS ({IP_RULES_SQL}),
+gaps AS (SELECT COALESCE(lag(end_num) OVER (ORDER BY start_num), -1) + 1 AS gap_start, start_num - 1 AS gap_end
+         FROM (SELECT start_num, end_num FROM rules UNION ALL SELECT 4294967296, 4294967296))
+SELECT gap_start, gap_end, COUNT(*) AS requests, COUNT(DISTINCT ip_num) AS addresses
+FROM gaps JOIN ({ACCESS_LOG_SQL}) ON ip_num BETWEEN gap_start AND gap_end GROUP BY gap_start, gap_end"""
 STATUS_BY_PROVINCE_SQL = f"""WITH rules AS ({IP_RULES_SQL}), log AS ({TIMED_LOG_SQL})
 SELECT l.status, COALESCE(r.province, 'unknown') AS province, COUNT(*) AS counts
 FROM log l LEFT JOIN rules r ON l.ip_num BETWEEN r.start_num AND r.end_num GROUP BY 1, 2"""

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import orders as ops
+from loglens.operators.location import daily_shop_report
 from loglens.operators.parsing import parse_ip_rules, parse_orders, parse_orders_with_rejects
-from loglens.plans.ip_location import IP_RULES_SQL, IPV4_NUMBER_SQL
-from loglens.plans.jobs import load_orders
+from loglens.plans.ip_location import IP_RULES_SQL, IPV4_NUMBER_SQL, WEB_VISITS_SQL, web_visits
+from loglens.plans.jobs import load_orders, publish_report
 from loglens.session import fresh_dir, materialize
 from loglens.sources.files import read_table
 
@@ -70,6 +71,12 @@ def load_order_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return load_orders(read_table(spark, data_dir, "order_messages"), _rules(spark, data_dir), f"{out}/orders", f"{out}/quarantine")
 
 
+def shop_daily_report(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Visits, orders, revenue and orders per visit of every day and province, written as a table and read back."""
+    report = daily_shop_report(web_visits(spark, data_dir), load_order_table(spark, data_dir))
+    return publish_report(report, table_path or fresh_dir(spark, "shop-report"))
+
+
 def order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, per-category and per-province revenue as ``(metric, key, revenue)``."""
     return ops.order_metrics(_orders(spark, data_dir), _rules(spark, data_dir))
@@ -108,7 +115,11 @@ _FIRST_SENT = """(SELECT * FROM order_messages QUALIFY
   row_number() OVER (PARTITION BY topic, key, value ORDER BY "timestamp", "partition", "offset") = 1)"""
 LOAD_ORDER_TABLE_SQL = f"""SELECT topic, "partition", "offset", epoch_ms(order_ms) AS order_time, category, product, price,
   province, CAST(epoch_ms(order_ms) AS DATE) AS day FROM {_LOCATED.replace("order_messages", _FIRST_SENT)}"""
-TOTAL_REVENUE_BY_KEY_SQL =f"SELECT 'TOTAL_INCOME' AS key, COALESCE(SUM(price), 0) AS revenue FROM {_ORD}"
+SHOP_DAILY_REPORT_SQL = f"""SELECT *, CASE WHEN visits > 0 THEN orders / visits END AS orders_per_visit FROM (
+  SELECT day, province, CAST(SUM(v) AS BIGINT) AS visits, CAST(SUM(o) AS BIGINT) AS orders, COALESCE(SUM(price), 0) AS revenue FROM (
+    SELECT CAST(visit_start AS DATE) AS day, province, 1 AS v, 0 AS o, NULL AS price FROM ({WEB_VISITS_SQL})
+    UNION ALL SELECT day, province, 0, 1, price FROM ({LOAD_ORDER_TABLE_SQL})) GROUP BY day, province)"""
+TOTAL_REVENUE_BY_KEY_SQL = f"SELECT 'TOTAL_INCOME' AS key, COALESCE(SUM(price), 0) AS revenue FROM {_ORD}"
 ORDER_MESSAGE_REJECTS_SQL = """SELECT topic, "partition", "offset", value FROM order_messages
 WHERE len(string_split(value, ' ')) < 5"""
 HOURLY_REVENUE_BY_PROVINCE_SQL = f"""SELECT date_trunc('hour', epoch_ms(order_ms)) AS hour, province,

@@ -2,7 +2,7 @@ import datetime as dt
 
 from loglens.operators import orders
 from loglens.operators.parsing import parse_orders
-from loglens.plans.jobs import load_orders, read_orders
+from loglens.plans.jobs import load_orders, read_orders, publish_report, read_report
 
 #: Made-up messages: key, value, partition, offset and second of arrival after midnight of 1 February 2024.
 MIDNIGHT_MS = 1706745600000
@@ -30,3 +30,9 @@ def test_order_table_holds_each_order_once(spark, scratch):
 def test_orders_are_late_after_more_than_the_delay(spark):
     row = orders.late_order_share(parse_orders(messages(spark))).collect()
     assert [(str(r.minute), r.orders, r.late_orders, r.late_share) for r in row] == [("2024-02-01 00:01:00", 4, 3, 0.75)]
+
+
+def test_a_report_written_again_replaces_the_one_before(spark, scratch):
+    publish_report(spark.range(3), scratch + "/report")
+    assert publish_report(spark.range(5, 7), scratch + "/report").count() == 2
+    assert {r.id for r in read_report(spark, scratch + "/report").collect()} == {5, 6}
