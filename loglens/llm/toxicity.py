@@ -31,6 +31,8 @@ MARKS, DISGUISED = 192, 16
 WORD_LANDMARKS, PIECE_LANDMARKS, CLEAN_LANDMARKS = 48, 160, 48
 #: Characters of a passage.
 PASSAGE = 16
+#: Passages compared with the landmarks at once while fitting.
+BLOCK = 2048
 #: What a run counts for with no gap, with one character between letters, and with more.
 DECAY = (1.0, 0.7, 0.5)
 #: Rounds of choosing passages and training on them; what the errors of each kind of passage cost together.
@@ -178,8 +180,10 @@ def _support_vectors(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarr
     now = loss(w)
     for _ in range(40):
         active = y * (x @ w) < 1
-        weighed = (x[active] * cost[active, None].astype(x.dtype)).T
-        step = np.linalg.solve(keep + weighed @ x[active], weighed @ y[active]) - w
+        root = np.sqrt(cost[active])
+        weighed = x[active]
+        weighed *= root[:, None].astype(x.dtype)
+        step = np.linalg.solve(keep + weighed.T @ weighed, weighed.T @ (root * y[active])) - w
         length = 1.0
         while (then := loss(w + length * step)) > now and length > 1e-4:
             length /= 2
@@ -227,7 +231,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
             for n, start in enumerate(starts):
                 end = starts[n + 1] if n + 1 < len(starts) else len(sums)
                 at = start + int(np.argmax(sums[start:end]))
-                worst.append(codes[at:at + PASSAGE])
+                worst.append(codes[at:at + PASSAGE].copy())  # a view would keep all codes
             best.append(most)
         worst, best = np.stack(worst), np.concatenate(best)
         clean_passages = np.unique(np.concatenate([clean_passages, worst[~toxic]]), axis=0)
@@ -235,7 +239,10 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         y = np.concatenate([np.full(len(x), np.sign(share)) for x, share in groups])
         cost = np.concatenate([np.full(len(x), COST * abs(share) / max(1, len(x))) for x, share in groups])
         cost[len(worst[toxic]):][:len(plain)] = 2 * COST * strength
-        x = np.column_stack([landmarks.kernel(np.concatenate([x for x, _ in groups])) @ root, np.ones(len(y), np.float32)])
+        passages = np.concatenate([x for x, _ in groups])
+        x = np.ones((len(y), root.shape[1] + 1), np.float32)
+        for at in range(0, len(y), BLOCK):
+            x[at:at + BLOCK, :-1] = landmarks.kernel(passages[at:at + BLOCK]) @ root
         w = _support_vectors(x, y, cost)
         weights = landmarks.table(root @ w[:-1])
     best = np.concatenate([_passage_sums(data, rows, weights)[1] for _, data, rows in text_runs(column, 1 << 19)])
