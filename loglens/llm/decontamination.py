@@ -28,6 +28,8 @@ PHRASE = 10
 SLACK = 2
 #: Words of benchmark text looked up in one pass over the corpus.
 BLOCK_WORDS = 200_000
+#: Words of documents searched at once within a task.
+RUN_WORDS = 1 << 19
 
 #: Digits, letters and everything outside ASCII make words; A-Z count as a-z.
 _INSIDE = ~byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
@@ -116,16 +118,20 @@ def _term_counts(index: DataFrame, size: int) -> np.ndarray:
     return counts
 
 
-def _look_up(text: np.ndarray, phrases: np.ndarray, counts: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases found in a text of word numbers (-1: not in the vocabulary), and where each starts.
+def _by_rarest(phrases: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of each phrase's words, rarest first; phrases ordered by their rarest word; where each word's phrases begin in that order."""
+    order = np.argsort(counts[phrases], axis=1, kind="stable")
+    rarest = phrases[np.arange(len(phrases)), order[:, 0]]
+    by_rarest = np.argsort(rarest, kind="stable")
+    return order, by_rarest, np.searchsorted(rarest[by_rarest], np.arange(len(counts) + 1))
+
+
+def _look_up(text: np.ndarray, phrases: np.ndarray, listed: tuple[np.ndarray, np.ndarray, np.ndarray], slack: int) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases, ``listed`` by their rarest word, that are found in a text of word numbers (-1: not in the vocabulary), and where each starts.
 
     ``text`` begins and ends with more unknown words than a phrase and the slack span.
     """
-    order = np.argsort(counts[phrases], axis=1, kind="stable")
-    each = np.arange(len(phrases))
-    rarest = phrases[each, order[:, 0]]
-    by_rarest = np.argsort(rarest, kind="stable")
-    first = np.searchsorted(rarest[by_rarest], np.arange(len(counts) + 1))
+    order, by_rarest, first = listed
     wanted = np.diff(first)
     places = np.flatnonzero((text >= 0) & (wanted[text] > 0))
     n = wanted[text[places]]
@@ -151,18 +157,16 @@ def _matches(phrases: Phrases, counts: np.ndarray):
         offsets = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=rows))])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), names.take(pa.array(item)))
 
-    @F.arrow_udf(_MATCHES)
-    def search(n_words: pa.Array, terms: pa.Array, places: pa.Array) -> pa.Array:
-        sizes = n_words.to_numpy(zero_copy_only=False)
+    def find(sizes: np.ndarray, terms: pa.Array, places: pa.Array, groups: list[tuple]) -> pa.Array:
         begin = np.cumsum(sizes + margin) - sizes
         text = np.full(int(sizes.sum()) + margin * (len(sizes) + 1), -1, np.int32)
         held = np.diff(terms.offsets.to_numpy())
         text[np.repeat(begin, held) + places.flatten().to_numpy()] = terms.flatten().to_numpy()
         edge = np.zeros(len(text) + 1, np.int32)
         exact, near = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for group, owners in phrases.groups:
+        for group, owners, by_rarest in groups:
             for slack, found in ((0, exact), (SLACK, near)):
-                phrase, start = _look_up(text, group, counts, slack)
+                phrase, start = _look_up(text, group, by_rarest, slack)
                 row = np.searchsorted(begin, start + (slack and group.shape[1] // 2), "right") - 1
                 found.append(np.maximum(row, 0) * len(phrases.items) + owners[phrase])
                 if not slack:
@@ -179,6 +183,14 @@ def _matches(phrases: Phrases, counts: np.ndarray):
             [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans), listed(exact, len(sizes)), listed(np.setdiff1d(near, exact), len(sizes))],
             ["spans", "items", "near"])
 
+    @F.arrow_udf(_MATCHES)
+    def search(n_words: pa.Array, terms: pa.Array, places: pa.Array) -> pa.Array:
+        sizes = n_words.to_numpy(zero_copy_only=False)
+        groups = [(group, owners, _by_rarest(group, counts)) for group, owners in phrases.groups]
+        run = np.cumsum(sizes) // RUN_WORDS  # a document of more words is a run of its own, or with few others
+        bounds = np.concatenate([[0], np.flatnonzero(np.diff(run)) + 1, [len(sizes)]])
+        return pa.concat_arrays([find(sizes[a:b], terms.slice(a, b - a), places.slice(a, b - a), groups) for a, b in zip(bounds[:-1], bounds[1:])])
+
     return search("n_words", "terms", "places")
 
 
