Nearest vectors: score large steps of a search with one matrix product

Symptom: op12_neighbours spent most of its CPU in Python, 1137 of 1643 seconds per input GB.
Evidence: A profile of one cell showed three quarters of the time in copying vectors out of the cell, up to half of it for each query, only to multiply them once.
Fix: Steps that take more than a small share of a cell read their scores from one product of 16 queries with the whole cell; small steps still copy. Which vectors a search verifies, and when it stops, is unchanged.
Effect: at 0.6 GB of input CPU 367 -> 262 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 8709 -> 3685 s, shuffle 1.87 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 776 -> 262 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 0.6 GB of input CPU 432 -> 262 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -12,8 +12,9 @@ nearer than those already found would have come up by now.
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ SAMPLE, SAMPLE_PER_CELL = 65_536, 64
 QUERIES = 200_000
 #: Vectors verified first; each further step takes twice as many.
 FIRST_STEP = 256
+#: Queries whose scores are worked out together, once a step takes more than this share of a cell's vectors.
+TOGETHER, LARGE_STEP = 16, 1 / 32
 
 
 def chi_square_quantile(share: float, freedom: int) -> float:
@@ -81,9 +84,21 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
-def _search(vectors: np.ndarray, projected: np.ndarray, query: np.ndarray, distances: np.ndarray, count: int, known: float,
-            reach: float, base: float) -> np.ndarray:
-    """Places of the ``count`` vectors nearest to ``query``, among those that the stopping test lets it verify.
+def _scores(vectors: np.ndarray, queries: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function for the scores of one query, given by its row, with the vectors at some places.
+
+    To copy many vectors out of a cell takes longer than to multiply all of them where they are.
+    """
+    every = functools.cache(lambda: queries @ vectors.T)
+
+    def of(row: int, places: np.ndarray) -> np.ndarray:
+        return every()[row][places] if len(places) > LARGE_STEP * len(vectors) else vectors[places] @ queries[row]
+
+    return of
+
+
+def _search(scores_of: Callable[[np.ndarray], np.ndarray], distances: np.ndarray, count: int, known: float, reach: float, base: float) -> np.ndarray:
+    """Places of the ``count`` vectors with the highest scores, and one more, among those that the stopping test lets it verify.
 
     ``known`` is a score that ``count`` vectors reach elsewhere, ``base`` minus twice a score is a squared distance.
     """
@@ -96,7 +111,11 @@ def _search(vectors: np.ndarray, projected: np.ndarray, query: np.ndarray, dista
             now, ahead = ahead[order[:step]], ahead[order[step:]]
         else:
             now, ahead = ahead, ahead[:0]
-        best, scores = np.append(best, now), np.append(scores, vectors[now] @ query)
+        new = scores_of(now)
+        if len(best) > count:
+            better = new >= scores.min()
+            now, new = now[better], new[better]
+        best, scores = np.append(best, now), np.append(scores, new)
         if len(best) > count:
             top = np.argpartition(-scores, count)[:count + 1]
             best, scores = best[top], scores[top]
@@ -144,8 +163,10 @@ class Search:
         rows, places, scores = [], [], []
         lengths = (projected**2).sum(1)
         for row, (query, p) in enumerate(zip(wanted, self.project(wanted, True))):
+            if row % TOGETHER == 0:
+                scores_of = _scores(vectors, wanted[row:row + TOGETHER])
             distances = lengths - 2 * (projected @ p) + p @ p
-            best = _search(vectors, projected, query, distances, self.count, known[row], self.reach, self.longest + query @ query)
+            best = _search(functools.partial(scores_of, row % TOGETHER), distances, self.count, known[row], self.reach, self.longest + query @ query)
             rows.append(np.full(len(best), row))
             places.append(best)
             scores.append((vectors[best] * query).sum(1))  # unlike a matrix product, the same for equal vectors wherever they stand

@@ -58,5 +58,29 @@ def test_most_neighbours_are_found_across_cells(spark, monkeypatch, spread):
     assert found[0] == wanted[0]
 
 
+def test_scores_do_not_depend_on_how_many_are_asked_for():
+    draw = np.random.default_rng(3)
+    vectors, queries = draw.normal(size=(3000, 8)), draw.normal(size=(5, 8))
+    scores_of = neighbours._scores(vectors, queries)
+    for places in (np.arange(0), np.arange(7, 20), draw.permutation(3000)):
+        assert np.allclose(scores_of(3, places), (vectors[places] * queries[3]).sum(1))
+
+
+@pytest.mark.parametrize("large_step", [0, 1])  # all scores from one product, or each step's own
+def test_search_verifies_the_nearest_projections_first(monkeypatch, large_step):
+    monkeypatch.setattr(neighbours, "LARGE_STEP", large_step)
+    monkeypatch.setattr(neighbours, "FIRST_STEP", 4)
+    vectors = np.array([[float(x)] for x in (1, 2, 3, 4, 9, 5, 6, 7, 8, 0)])
+    scores_of = neighbours._scores(vectors, np.array([[2.0], [1.0]]))
+
+    def found(known, reach):
+        return sorted(neighbours._search(lambda places: scores_of(1, places), np.arange(10.0), 1, known, reach, 20).tolist())
+
+    assert found(float("-inf"), 10) == [4, 8]  # the whole cell is within reach
+    assert found(float("-inf"), 0.2) == [2, 3]  # after four vectors, the limit is 0.2 * (20 - 2 * 3)
+    assert found(8, 1.5) == [4, 6]
+    assert found(10, 1) == [0]
+
+
 def test_quantiles():
     assert abs(chi_square_quantile(0.95, 2) - 5.991) < 1e-3 and abs(chi_square_quantile(0.95, 12) - 21.026) < 1e-3
